@@ -107,3 +107,39 @@ def monthly_zone_revenue_sql():
   CAST(avg(trip_distance) AS DOUBLE) AS avg_monthly_trip_distance
 FROM ({fact_trips_sql()}) f
 GROUP BY 1, 2, 3"""
+
+
+# Unicode white space (Java's \s under the Unicode flag) in RE2 syntax.
+WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]+"
+
+
+def normalized_words_sql(text):
+    return (f"list_filter(regexp_split_to_array(lower(translate({text}, ',.-', '   ')), '{WS}'), "
+            f"lambda t: t <> '')")
+
+
+def split_words_sql(text):
+    return f"list_filter(regexp_split_to_array({text}, '{WS}'), lambda t: t <> '')"
+
+
+def window_sql(source, ts, size_s, slide_s, cols="*"):
+    """Rows of ``source`` once per sliding window containing ``ts``."""
+    size_us, slide_us = int(size_s * 1e6), int(slide_s * 1e6)
+    n = -(-size_s // slide_s)
+    return f"""(SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {size_us}) AS window_end, {cols}
+  FROM (SELECT *, CAST(floor(epoch_us({ts}) / {slide_us}) AS BIGINT) * {slide_us} - k * {slide_us} AS ws
+        FROM {source}, range({int(n)}) r(k))
+  WHERE epoch_us({ts}) < ws + {size_us})"""
+
+
+ACCESS_LOG_SQL = r"""(SELECT line_id,
+    regexp_extract(l, P, 1) AS ip, regexp_extract(l, P, 2) AS client_identd,
+    regexp_extract(l, P, 3) AS user_id,
+    CAST(try_strptime(regexp_extract(l, P, 4), '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMPTZ) AS date_time,
+    regexp_extract(l, P, 5) AS method, regexp_extract(l, P, 6) AS endpoint,
+    regexp_extract(l, P, 7) AS protocol, CAST(regexp_extract(l, P, 8) AS INTEGER) AS response_code,
+    TRY_CAST(regexp_extract(l, P, 9) AS BIGINT) AS content_size, received_at
+  FROM (SELECT line_id, received_at, regexp_replace(value, '\s+$', '') AS l,
+          '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)$' AS P
+        FROM log_lines)
+  WHERE regexp_full_match(l, P))"""
