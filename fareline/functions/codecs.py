@@ -29,10 +29,12 @@ RIDE_CSV_FIELDS = [
 _DEC = T.DecimalType(18, 2)
 
 # The JSON ride record: the 18 yellow trip fields, vendor and payment type as text.
-RIDE_JSON_SCHEMA = T.StructType([
+# Times travel as text and are parsed with the exact format afterwards, so a
+# number in a time field is rejected rather than read as epoch seconds.
+RIDE_JSON_WIRE_SCHEMA = T.StructType([
     T.StructField("VendorID", T.StringType()),
-    T.StructField("tpep_pickup_datetime", T.TimestampType()),
-    T.StructField("tpep_dropoff_datetime", T.TimestampType()),
+    T.StructField("tpep_pickup_datetime", T.StringType()),
+    T.StructField("tpep_dropoff_datetime", T.StringType()),
     T.StructField("passenger_count", T.IntegerType()),
     T.StructField("trip_distance", _DEC),
     T.StructField("RatecodeID", T.IntegerType()),
@@ -50,10 +52,17 @@ RIDE_JSON_SCHEMA = T.StructType([
     T.StructField("congestion_surcharge", _DEC),
 ])
 
-# A pickup event: where and when a ride started.
-PICKUP_JSON_SCHEMA = T.StructType([
+RIDE_TIME_FIELDS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+# The decoded ride record, times typed.
+RIDE_JSON_SCHEMA = T.StructType([
+    T.StructField(f.name, T.TimestampType() if f.name in RIDE_TIME_FIELDS else f.dataType)
+    for f in RIDE_JSON_WIRE_SCHEMA])
+
+# A pickup event: where and when a ride started (time as text on the wire).
+PICKUP_JSON_WIRE_SCHEMA = T.StructType([
     T.StructField("PULocationID", T.LongType()),
-    T.StructField("tpep_pickup_datetime", T.TimestampType()),
+    T.StructField("tpep_pickup_datetime", T.StringType()),
 ])
 
 JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "mode": "PERMISSIVE",
@@ -62,9 +71,9 @@ JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "mode": "PERMISSIVE",
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def value_text(value: Column = F.col("value")) -> Column:
-    """Message bytes as UTF-8 text."""
-    return value.cast("string")
+def value_text(value: Column | None = None) -> Column:
+    """Message bytes (the ``value`` column by default) as UTF-8 text."""
+    return (F.col("value") if value is None else value).cast("string")
 
 
 def _typed(field: Column, dtype: str, timestamp_format: str) -> Column:
@@ -109,9 +118,16 @@ def ride_csv_value(vendor: Column, pickup: Column, dropoff: Column, passengers:
     ])
 
 
+def json_time(text: Column) -> Column:
+    return F.try_to_timestamp(text, F.lit(JSON_TIMESTAMP_FORMAT))
+
+
 def parse_ride_json(text: Column) -> Column:
-    """The ride struct of a JSON message; unparseable fields are null."""
-    return F.from_json(text, RIDE_JSON_SCHEMA, JSON_OPTIONS)
+    """The ride struct of a JSON message; missing or mistyped fields are null."""
+    wire = F.from_json(text, RIDE_JSON_WIRE_SCHEMA, JSON_OPTIONS)
+    return F.when(wire.isNotNull(), F.struct(*[
+        (json_time(wire[f.name]) if f.name in RIDE_TIME_FIELDS else wire[f.name]).alias(f.name)
+        for f in RIDE_JSON_WIRE_SCHEMA]))
 
 
 def is_json_object(text: Column) -> Column:
@@ -139,7 +155,7 @@ def decode_ride_json(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
         ride.alias("ride"), F.coalesce(valid, F.lit(False)).alias("is_valid"), *extra)
     return parsed.select(*MESSAGE_ID, "key", "timestamp",
                          *[F.col("ride")[f.name].alias(f.name) for f in RIDE_JSON_SCHEMA],
-                         "is_valid", *extra)
+                         "is_valid", *(["raw_value"] if keep_raw else []))
 
 
 def split_valid_rides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,4 +182,8 @@ def ride_json_value(trips: DataFrame) -> Column:
 
 
 def parse_pickup_json(text: Column) -> Column:
-    return F.from_json(text, PICKUP_JSON_SCHEMA, JSON_OPTIONS)
+    """Pickup location and time of a pickup message; bad fields are null."""
+    wire = F.from_json(text, PICKUP_JSON_WIRE_SCHEMA, JSON_OPTIONS)
+    return F.when(wire.isNotNull(), F.struct(
+        wire["PULocationID"].alias("PULocationID"),
+        json_time(wire["tpep_pickup_datetime"]).alias("tpep_pickup_datetime")))

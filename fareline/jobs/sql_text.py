@@ -143,3 +143,62 @@ ACCESS_LOG_SQL = r"""(SELECT line_id,
           '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)$' AS P
         FROM log_lines)
   WHERE regexp_full_match(l, P))"""
+
+
+def _json_int(path, sql_type):
+    return (f"CASE WHEN json_type(v, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(v, '{path}') AS {sql_type}) END")
+
+
+def _json_dec(path):
+    return (f"CASE WHEN json_type(v, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') "
+            f"THEN TRY_CAST(json_extract_string(v, '{path}') AS DECIMAL(18,2)) END")
+
+
+def _json_str(path):
+    return f"json_extract_string(v, '{path}')"
+
+
+def _json_time(path):
+    return (f"CASE WHEN json_type(v, '{path}') = 'VARCHAR' THEN "
+            f"CAST(try_strptime(json_extract_string(v, '{path}'), '%Y-%m-%dT%H:%M:%S') AS TIMESTAMPTZ) END")
+
+
+RIDE_JSON_FIELDS_SQL = ",\n  ".join([
+    f"{_json_str('$.VendorID')} AS VendorID",
+    f"{_json_time('$.tpep_pickup_datetime')} AS tpep_pickup_datetime",
+    f"{_json_time('$.tpep_dropoff_datetime')} AS tpep_dropoff_datetime",
+    f"{_json_int('$.passenger_count', 'INTEGER')} AS passenger_count",
+    f"{_json_dec('$.trip_distance')} AS trip_distance",
+    f"{_json_int('$.RatecodeID', 'INTEGER')} AS RatecodeID",
+    f"{_json_str('$.store_and_fwd_flag')} AS store_and_fwd_flag",
+    f"{_json_int('$.PULocationID', 'BIGINT')} AS PULocationID",
+    f"{_json_int('$.DOLocationID', 'BIGINT')} AS DOLocationID",
+    f"{_json_str('$.payment_type')} AS payment_type",
+] + [f"{_json_dec('$.' + m)} AS {m}" for m in
+     ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+      "improvement_surcharge", "total_amount", "congestion_surcharge"]])
+
+# Ride JSON messages as typed rows with an is_obj flag, keyed by text key.
+RIDE_JSON_PARSED_SQL = f"""(SELECT topic, "partition", "offset", "timestamp", k AS key, v, v IS NOT NULL AS is_obj,
+  {RIDE_JSON_FIELDS_SQL}
+  FROM (SELECT topic, "partition", "offset", "timestamp", try(decode(key)) AS k,
+               CASE WHEN json_valid(try(decode(value)))
+                    THEN CASE WHEN json_type(try(decode(value))) = 'OBJECT' THEN try(decode(value)) END
+               END AS v
+        FROM ride_messages WHERE topic = 'rides_json'))"""
+
+VALID_RIDES_SQL = f"""(SELECT * FROM {RIDE_JSON_PARSED_SQL}
+  WHERE is_obj AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+    AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL)"""
+
+RIDE_CSV_SQL = """(SELECT topic, "partition", "offset",
+  TRY_CAST(p[1] AS INTEGER) AS vendor_id,
+  CAST(try_strptime(p[2], '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS tpep_pickup_datetime,
+  CAST(try_strptime(p[3], '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) AS tpep_dropoff_datetime,
+  TRY_CAST(p[4] AS INTEGER) AS passenger_count,
+  TRY_CAST(p[5] AS DOUBLE) AS trip_distance,
+  TRY_CAST(p[6] AS INTEGER) AS payment_type,
+  TRY_CAST(p[7] AS DOUBLE) AS total_amount
+  FROM (SELECT *, string_split(try(decode(value)), ', ') AS p FROM ride_messages
+        WHERE topic = 'rides_csv'))"""
