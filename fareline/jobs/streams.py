@@ -264,3 +264,81 @@ def approx_active_users_per_hour(spark: SparkSession, data_dir: str, rsd: float
         F.approx_count_distinct("userA", rsd).alias("active_users"))
     sinks.run_changelog(flatten_window(counts), out, ck)
     return sinks.latest(spark, out, ["window_start", "window_end"])
+
+
+# --- per-batch jobs and landing folders -----------------------------------------------
+
+def _run_batches(stream: DataFrame, handler, checkpoint: str):
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+                   .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
+def stream_join_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed orders joined, batch by batch, to the current trader-flag file."""
+    from fareline import schemas
+    from fareline.sources.tables import table_path
+    from fareline.streaming.batches import RefreshedLookupJoin
+    out, ck = _dirs(spark, "orders_with_flags")
+    orders = read_table_stream(spark, data_dir, "trade_orders")
+    _run_batches(orders, RefreshedLookupJoin(table_path(data_dir, "trader_flags"),
+                                             schemas.TRADER_FLAGS, out), ck)
+    return spark.read.parquet(out)
+
+
+def stream_union_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch of interactions plus the watch-list users as static rows."""
+    from fareline.streaming.batches import UnionStatic
+    out, ck = _dirs(spark, "interactions_with_watch_list")
+    cols = ["userA", "userB", "timestamp", "interaction"]
+    static = (_t(spark, data_dir, "watch_list").distinct()
+              .select(F.col("userA").try_cast("bigint").alias("userA"),
+                      F.lit(None).cast("bigint").alias("userB"),
+                      F.lit(None).cast("timestamp").alias("timestamp"),
+                      F.lit("WATCH").alias("interaction"))
+              .where(F.col("userA").isNotNull()))
+    inter = read_table_stream(spark, data_dir, "interactions").select(*cols)
+    _run_batches(inter, UnionStatic(static, out), ck)
+    return spark.read.parquet(out)
+
+
+def per_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch message counts, newest times and top keys (and log traffic)."""
+    from fareline.streaming.batches import LogSummaries, MessageSummaries
+    base = run_dir(spark, "per_batch_summaries")
+    _run_batches(read_table_stream(spark, data_dir, "ride_messages"),
+                 MessageSummaries(f"{base}/messages"), f"{base}/messages_checkpoint")
+    _run_batches(read_table_stream(spark, data_dir, "log_lines"),
+                 LogSummaries(f"{base}/logs"), f"{base}/logs_checkpoint")
+    return spark.read.parquet(f"{base}/messages")
+
+
+def running_vendor_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
+                          max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Running valid-ride counts per vendor over message files landing in ``source``.
+
+    Each call processes the files that arrived since the last one and stops;
+    state and offsets live in ``checkpoint``, so a stop and restart neither
+    loses nor double-counts a message.
+    """
+    from fareline.streaming.sources import message_stream
+    msgs = message_stream(spark, source, max_files_per_trigger)
+    sinks.run_changelog(rides.trips_by_vendor(rides.valid_json_rides(msgs)), out, checkpoint)
+    return sinks.latest(spark, out, ["VendorID"])
+
+
+def archive_rides(spark: SparkSession, source: str, out: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decode comma-space rides from newly landed message files into date partitions.
+
+    Files are read with a declared schema; output is appended as Parquet
+    partitioned by pickup date (a null date gets its own partition).  The
+    file sink's log and the checkpoint make each file count exactly once,
+    also across restarts.
+    """
+    from fareline.streaming.sources import message_stream
+    decoded = rides.csv_rides(message_stream(spark, source, max_files_per_trigger))
+    dated = decoded.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    sinks.run_append(dated, out, checkpoint, partition_by=["pickup_date"])
+    return spark.read.parquet(out)
