@@ -213,7 +213,10 @@ REQUEST_SCHEMA = ("passenger_count bigint, trip_distance double, PULocationID st
 
 def score_requests(model: PipelineModel, requests: DataFrame, text_col: str = "request") -> DataFrame:
     """Score JSON feature records; malformed requests give no row."""
-    parsed = requests.select(F.from_json(F.col(text_col), REQUEST_SCHEMA).alias("r"),
-                             F.col(text_col).alias("_raw"))
-    ok = parsed.where(F.col("r").isNotNull() & F.ltrim(F.col("_raw")).startswith("{")).select("r.*")
+    schema = REQUEST_SCHEMA + ", _corrupt string"
+    parsed = requests.select(
+        F.from_json(F.col(text_col), schema, {"columnNameOfCorruptRecord": "_corrupt"}).alias("r"),
+        F.col(text_col).alias("_raw"))
+    ok = parsed.where(F.col("r").isNotNull() & F.col("r._corrupt").isNull()
+                      & F.ltrim(F.col("_raw")).startswith("{")).select("r.*").drop("_corrupt")
     return predict(model, ok)
