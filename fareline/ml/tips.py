@@ -53,6 +53,12 @@ def split(features: DataFrame, eval_percent: int = EVAL_PERCENT) -> tuple[DataFr
     return rows.where(~flag), rows.where(flag)
 
 
+# Every category has its own one-hot column next to the intercept, so the
+# normal equations are singular; a negligible ridge term keeps them solvable
+# in a single distributed pass instead of an iterative fallback.
+MIN_RIDGE = 1e-6
+
+
 def pipeline(reg_param: float = 0.0, elastic_net: float = 0.0, max_iter: int = 100) -> Pipeline:
     imputer = Imputer(strategy="mean", inputCols=NUMERIC,
                       outputCols=[f"{c}_imputed" for c in NUMERIC])
@@ -67,7 +73,7 @@ def pipeline(reg_param: float = 0.0, elastic_net: float = 0.0, max_iter: int = 1
         outputCol="features")
     solver = "normal" if elastic_net == 0 else "l-bfgs"
     lr = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol=PREDICTION,
-                          regParam=reg_param, elasticNetParam=elastic_net, solver=solver,
+                          regParam=max(reg_param, MIN_RIDGE), elasticNetParam=elastic_net, solver=solver,
                           maxIter=max_iter, standardization=False)
     return Pipeline(stages=[imputer, indexer, encoder, assembler, lr])
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from fareline.functions.logs import parse_access_logs
 from fareline.operators.joins import maybe_broadcast
+from fareline.operators.ranking import top_k_per_group
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -57,15 +58,19 @@ class MessageSummaries:
         self.top_keys = top_keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        per_key = batch.groupBy("topic", F.col("key").cast("string").alias("k")).agg(
+        per_key = batch.groupBy("topic", F.col("key").cast("string").alias("key")).agg(
             F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("newest"))
-        summary = per_key.groupBy("topic").agg(
-            F.sum("n").alias("messages"), F.max("newest").alias("max_timestamp"),
-            F.slice(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("k").alias("key")))),
-                    1, self.top_keys).alias("_top"))
-        _write(summary.select("topic", "messages", "max_timestamp",
-                              F.transform("_top", lambda s: s["key"]).alias("top_keys")),
-               self.out, batch_id)
+        totals = per_key.groupBy("topic").agg(F.sum("n").alias("messages"),
+                                              F.max("newest").alias("max_timestamp"))
+        # row_number() <= k keeps at most k keys per topic in each task
+        # before the shuffle, so no task gathers all keys of a busy topic.
+        top = top_k_per_group(per_key, ["topic"], [F.desc("n"), F.asc_nulls_last("key")],
+                              self.top_keys)
+        top_lists = top.groupBy("topic").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("rank", "key"))), lambda s: s["key"])
+             .alias("top_keys"))
+        summary = totals.join(top_lists, "topic", "left")
+        _write(summary.select("topic", "messages", "max_timestamp", "top_keys"), self.out, batch_id)
 
 
 class LogSummaries:
