@@ -256,8 +256,13 @@ SELECT window_start, window_end, word, count(*) AS count
 FROM {window_sql('w', 'posted_at', 50, 30)} GROUP BY 1, 2, 3"""
 
 
-def approx_active_users_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Streaming approximate distinct active users per hour (HyperLogLog++ sketch)."""
+def approx_active_users_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Streaming approximate distinct active users per hour (HyperLogLog++ sketch).
+
+    ``rsd`` 0.005 gives 2^16 registers (about 50 KB of state per open hour),
+    enough that small hours are counted exactly and large ones within a
+    fraction of a percent.
+    """
     out, ck = _dirs(spark, "approx_active_users_per_hour")
     inter = read_table_stream(spark, data_dir, "interactions")
     counts = inter.groupBy(F.window("timestamp", "1 hour").alias("window")).agg(

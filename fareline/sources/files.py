@@ -78,3 +78,16 @@ def rewrite_files(df: DataFrame, path: str, n: int, mode: str = "errorifexists")
     a large input is not squeezed through a few upstream tasks.
     """
     df.repartition(n).write.mode(mode).parquet(path)
+
+
+def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:
+    """A small lookup CSV read as text, then cast per ``column_types``.
+
+    Only empty fields are nulls, so codes such as ``NA`` and ``N/A`` stay
+    strings.
+    """
+    raw = spark.read.option("header", "true").option("nullValue", "").csv(path)
+    types = column_types or {}
+    from pyspark.sql import functions as F
+    return raw.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
+                        for c in raw.columns])

@@ -155,3 +155,16 @@ def test_final_windows_complete_append_output(spark, tmp_out):
     batch = flatten_window(rows.groupBy(F.window("ts", "50 seconds", "30 seconds").alias("window"), "word")
                                .agg(F.count(F.lit(1)).alias("count")))
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_approx_active_users_within_five_percent(spark, sf_dir):
+    from fareline.jobs.streams import approx_active_users_per_hour
+    from fareline.sources.tables import read_table
+    approx = {(r["window_start"], r["window_end"]): r["active_users"]
+              for r in approx_active_users_per_hour(spark, sf_dir).collect()}
+    inter = read_table(spark, sf_dir, "interactions")
+    exact = {(r["w"]["start"], r["w"]["end"]): r["n"] for r in
+             inter.groupBy(F.window("timestamp", "1 hour").alias("w"))
+                  .agg(F.count_distinct("userA").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
