@@ -273,3 +273,29 @@ def score_distance_stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_DISTANCE_STAND_IN_SQL = """SELECT VendorID, lpep_pickup_datetime, PULocationID, DOLocationID,
   trip_distance * 5 AS predicted_duration FROM green_trips"""
+
+
+def fact_trips_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts of the green and yellow fact table, busiest month flagged."""
+    return reports.trips_per_month(fact_trips_from(spark, data_dir))
+
+
+FACT_TRIPS_PER_MONTH_SQL = f"""WITH m AS (
+  SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, count(*) AS trips
+  FROM ({sql_text.fact_trips_sql()}) f GROUP BY 1)
+SELECT month, trips, trips = max(trips) OVER () AS busiest FROM m"""
+
+
+def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips in progress per clock hour."""
+    return reports.hourly_occupancy(_t(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime",
+                                    "tpep_dropoff_datetime")
+
+
+HOURLY_OCCUPANCY_SQL = """SELECT hour, count(*) AS trips_in_progress FROM (
+  SELECT unnest(generate_series(date_trunc('hour', tpep_pickup_datetime),
+                                date_trunc('hour', tpep_dropoff_datetime), INTERVAL 1 HOUR)) AS hour
+  FROM yellow_trips
+  WHERE tpep_dropoff_datetime >= tpep_pickup_datetime
+    AND tpep_dropoff_datetime <= tpep_pickup_datetime + INTERVAL 24 HOUR)
+GROUP BY 1"""

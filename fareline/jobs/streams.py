@@ -42,11 +42,24 @@ DECODE_RIDE_CSV_SQL = f"SELECT * FROM {RIDE_CSV_SQL}"
 
 
 def decode_ride_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid JSON ride messages as typed rows; the rest is written to a quarantine."""
+    """Valid JSON ride messages as typed rows; the rest is written to a quarantine.
+
+    Messages are parsed once: every decoded message is written in one pass,
+    split into ``is_valid`` folders (the raw value kept only for the
+    quarantine), and the valid folder is read back.
+    """
     msgs = rides.topic(_t(spark, data_dir, "ride_messages"), rides.RIDES_JSON)
-    valid, quarantine = codecs.split_valid_rides(msgs)
-    quarantine.write.parquet(run_dir(spark, "ride_json_quarantine"))
-    return valid.drop("key", "timestamp")
+    decoded = codecs.decode_ride_json(msgs, keep_raw=True)
+    out = run_dir(spark, "decoded_ride_json")
+    (decoded.withColumn("raw_value", F.when(~F.col("is_valid"), F.col("raw_value")))
+            .write.partitionBy("is_valid").parquet(out))
+    valid = spark.read.parquet(f"{out}/is_valid=true")
+    return valid.select(*codecs.MESSAGE_ID, *codecs.RIDE_JSON_COLUMNS)
+
+
+def ride_json_quarantine(spark: SparkSession, decoded_path: str) -> DataFrame:
+    """The invalid messages of a decode run, with their raw value."""
+    return spark.read.parquet(f"{decoded_path}/is_valid=false").select(*codecs.MESSAGE_ID, "raw_value")
 
 
 DECODE_RIDE_JSON_SQL = f"""SELECT topic, "partition", "offset", VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,

@@ -34,8 +34,7 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
 def rows_at_max(df: DataFrame, col: str) -> DataFrame:
     """Every row whose ``col`` equals the column's maximum, ties included.
 
-    The maximum is a one-row aggregate joined back by broadcast; the table is
-    scanned twice but never sorted or shuffled.
+    The maximum is a scalar subquery (one value computed by its own partial
+    aggregation); the rows are then filtered without any sort or shuffle.
     """
-    top = df.agg(F.max(col).alias("_max"))
-    return df.join(F.broadcast(top), F.col(col) == F.col("_max"), "left_semi")
+    return df.where(F.col(col) == df.agg(F.max(col)).scalar())

@@ -8,7 +8,7 @@ every aggregate is computed partially in each task before its shuffle.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -293,12 +293,15 @@ def score_distance_stand_in(green: DataFrame) -> DataFrame:
 
 
 def service_share(fact: DataFrame, first_year: int = 2019, last_year: int = 2020) -> DataFrame:
-    """Trip count and share per service, for pickups in the given years."""
+    """Trip count and share per service, for pickups in the given years.
+
+    The total is a scalar subquery over the per-service counts, which reuses
+    their shuffle; no row is moved to a single partition.
+    """
     rows = fact.where(day_range(F.col("pickup_datetime"), f"{first_year}-01-01",
                                 f"{last_year}-12-31"))
     counts = rows.groupBy("service_type").agg(F.count(F.lit(1)).alias("trips"))
-    # One row per service: the window spans a handful of rows.
-    total = F.sum("trips").over(Window.partitionBy())
+    total = counts.agg(F.sum("trips")).scalar()
     return counts.select("service_type", "trips", (F.col("trips") / total).alias("share"))
 
 
@@ -306,6 +309,11 @@ def trips_per_month(fact: DataFrame) -> DataFrame:
     """Monthly trip counts, with the busiest month (ties all) flagged."""
     months = fact.groupBy(F.trunc(F.col("pickup_datetime"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("trips"))
-    # One row per month: the window spans a bounded, small set of rows.
-    top = F.max("trips").over(Window.partitionBy())
+    top = months.agg(F.max("trips")).scalar()
     return months.select("month", "trips", (F.col("trips") == top).alias("busiest"))
+
+
+def hourly_occupancy(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
+    """Trips in progress during each clock hour (each sane trip counts in every hour it touches)."""
+    return (expand_hours(trips, pickup, dropoff).groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("trips_in_progress")))

@@ -183,3 +183,26 @@ def test_route_boundary(spark):
                                "topic string, partition int, offset long, total_amount decimal(18,2)")
     got = {r["offset"]: r["route"] for r in route_by_amount(df).collect()}
     assert got == {1: "low", 2: "high"}
+
+
+def test_python_helpers_match_builtins(spark):
+    from fareline.functions.trips import duration
+    from fareline.functions.udf import apply_row, apply_scalar
+
+    def code(b):
+        # Plain-Python twin of base_id, for the test.
+        try:
+            n = int(b[1:].strip())
+        except ValueError:
+            return None
+        prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
+        return prefix + "%03x" % n
+
+    df = spark.createDataFrame([("B0288",), ("B00021",), ("B00001",), ("Bxyz",), (None,)], "b string")
+    got = df.select(apply_scalar(F.col("b"), code, "string").alias("u"), base_id(F.col("b")).alias("v"))
+    assert all(r["u"] == r["v"] for r in got.collect())
+
+    t = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 1, 1, 1, 30))], "a timestamp, b timestamp")
+    hours = apply_row([F.col("a"), F.col("b")], lambda r: (r[1] - r[0]).total_seconds() / 3600, "double")
+    row = t.select(hours.alias("u"), duration(F.col("a"), F.col("b"), "hours").alias("v")).first()
+    assert row["u"] == row["v"] == 1.5
