@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL that states what jobs return.
+"""Building blocks for the SQL that states, independently of Spark, what jobs return.
 
 The SQL is plain ANSI-style text over the input tables, runnable by an
 independent engine (DuckDB) so each job can be checked against it.

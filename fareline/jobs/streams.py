@@ -166,8 +166,13 @@ def ride_csv_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = rides.csv_rides(read_table_stream(spark, data_dir, "ride_messages"))
     windowed = rides.sliding_vendor_counts(decoded)
     published = rides.with_count_message(windowed, "vendor_id")
-    sinks.run_changelog(published, f"{base}/windowed", f"{base}/windowed_checkpoint")
-    sinks.run_changelog(rides.vendor_totals(decoded), f"{base}/totals", f"{base}/totals_checkpoint")
+    # Two sinks fed by one source run side by side, each with its own
+    # checkpoint, output mode and progress.
+    windowed_query = sinks.run_changelog(published, f"{base}/windowed", f"{base}/windowed_checkpoint",
+                                         wait=False)
+    totals_query = sinks.run_changelog(rides.vendor_totals(decoded), f"{base}/totals",
+                                       f"{base}/totals_checkpoint", wait=False)
+    sinks.await_all([windowed_query, totals_query])
     result = sinks.latest(spark, f"{base}/windowed", ["window_start", "window_end", "vendor_id"])
     return result.select("window_start", "window_end", "vendor_id", "count")
 

@@ -59,17 +59,24 @@ class ChangelogSink:
 
 def run_changelog(stream: DataFrame, path: str, checkpoint: str, mode: str = "update",
                   available_now: bool = True, processing_time: str | None = None,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, wait: bool = True) -> StreamingQuery:
     """Run a stream in ``update`` (or ``append``) mode into a ``ChangelogSink``."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(ChangelogSink(path))
     if name:
         writer = writer.queryName(name)
     query = _start(writer, checkpoint, available_now, processing_time).start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
 
 
+def await_all(queries: list[StreamingQuery]) -> list[dict | None]:
+    """Wait for queries started together; returns each one's last progress report."""
+    for q in queries:
+        q.awaitTermination()
+    return [q.lastProgress for q in queries]
+
+
 def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Newest stored row per key of a changelog (a partial aggregation, no sort)."""
     log = spark.read.parquet(path)
