@@ -12,6 +12,7 @@ from fareline.jobs.sql_text import (ACCESS_LOG_SQL, normalized_words_sql, split_
 from fareline.operators.joins import maybe_broadcast
 from fareline.operators.ranking import top_k_per_group
 from fareline.plans import logs, orders, text
+from fareline.session import run_dir
 from fareline.sources.tables import read_table
 from fareline.streaming import windows
 
@@ -67,9 +68,17 @@ FROM posts GROUP BY 1"""
 
 def drop_blocked_words(spark: SparkSession, data_dir: str,
                        blocklist: list[str] = text.DEFAULT_BLOCKLIST) -> DataFrame:
-    """Word counts of posts without blocked words (removed count is observed)."""
-    counts, _ = text.drop_blocked_words(_t(spark, data_dir, "posts"), blocklist)
-    return counts
+    """Word counts of posts without blocked words; the removed-token count is stored too.
+
+    Writing the counts fills the observed removed count in the same pass over
+    the words; it is stored as a one-row ``removed`` table next to them.
+    """
+    counts, seen = text.drop_blocked_words(_t(spark, data_dir, "posts"), blocklist)
+    out = run_dir(spark, "words_without_blocked")
+    counts.write.parquet(f"{out}/counts")
+    removed = seen.get.get("removed", 0)
+    spark.createDataFrame([(removed,)], "removed bigint").write.parquet(f"{out}/removed")
+    return spark.read.parquet(f"{out}/counts")
 
 
 DROP_BLOCKED_WORDS_SQL = f"""SELECT word, count(*) AS count FROM (

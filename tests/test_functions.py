@@ -206,3 +206,14 @@ def test_python_helpers_match_builtins(spark):
     hours = apply_row([F.col("a"), F.col("b")], lambda r: (r[1] - r[0]).total_seconds() / 3600, "double")
     row = t.select(hours.alias("u"), duration(F.col("a"), F.col("b"), "hours").alias("v")).first()
     assert row["u"] == row["v"] == 1.5
+
+
+def test_blocked_words_law(spark, small_dir):
+    from fareline.plans.text import drop_blocked_words, word_count
+    from fareline.sources.tables import read_table
+    posts = read_table(spark, small_dir, "posts")
+    counts, seen = drop_blocked_words(posts, ["the", "and", "late"])
+    kept = counts.agg(F.sum("count")).first()[0]
+    total = word_count(posts).agg(F.sum("count")).first()[0]
+    assert seen.get["removed"] + kept == total
+    assert counts.where(F.col("word").isin("the", "and", "late")).count() == 0
