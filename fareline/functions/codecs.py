@@ -170,12 +170,18 @@ RIDE_JSON_COLUMNS = [f.name for f in RIDE_JSON_SCHEMA]
 
 
 def ride_json_value(trips: DataFrame) -> Column:
-    """JSON object text of a yellow trip row, nulls written as JSON null."""
+    """JSON object text of a yellow trip row, nulls written as JSON null.
+
+    Counts and codes held as doubles are written as integers, so they decode
+    back into the integer fields of the ride record.
+    """
     fields = []
     for name in RIDE_JSON_COLUMNS:
         c = F.col(name)
         if name in ("VendorID", "payment_type"):
             c = c.cast("string")
+        elif name in ("passenger_count", "RatecodeID"):
+            c = c.try_cast("bigint")
         fields.append(c.alias(name))
     return F.to_json(F.struct(*fields), {"timestampFormat": JSON_TIMESTAMP_FORMAT,
                                          "ignoreNullFields": "false", "timeZone": "UTC"})
