@@ -30,22 +30,34 @@ FROM yellow_trips WHERE fare_amount IS NOT NULL AND fare_amount <> 0"""
 
 
 def fit_saved_model(spark: SparkSession, data_dir: str):
-    """Train on the feature table's training split and save the model."""
+    """Train on the feature table's training split and save the model.
+
+    Returns the features, both splits, the fitted model and where it was saved.
+    """
     features = build_features(spark, data_dir)
     train, evaluation = tips.split(features)
     model = tips.fit(train)
     path = run_dir(spark, "tip_model")
     model.write().save(path)
-    return features, train, evaluation, PipelineModel.load(path), path
+    return features, train, evaluation, model, path
 
 
 def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tip regression with a held-out split; report split sizes and eval metrics."""
-    _, train, evaluation, model, _ = fit_saved_model(spark, data_dir)
+    features, _, evaluation, model, _ = fit_saved_model(spark, data_dir)
+    flag = tips.is_eval()
+    sizes = tips.labelled(features).agg(F.count_if(~flag).alias("train_rows"),
+                                        F.count_if(flag).alias("eval_rows"))
     metrics = tips.regression_metrics(tips.predict(model, evaluation))
-    sizes = train.agg(F.count(F.lit(1)).alias("train_rows")).select(
-        "train_rows", F.lit(evaluation.count()).cast("bigint").alias("eval_rows"))
-    return sizes.join(metrics.select("mean_absolute_error", "r2_score"), how="inner")
+    return _beside(sizes, metrics.select("mean_absolute_error", "r2_score"))
+
+
+def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Place two one-row aggregates side by side (two values each reach the driver)."""
+    a, b = left.first(), right.first()
+    spark = left.sparkSession
+    return spark.createDataFrame([tuple(a) + tuple(b)],
+                                 "train_rows bigint, eval_rows bigint, mean_absolute_error double, r2_score double")
 
 
 def tip_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
