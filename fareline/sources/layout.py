@@ -80,3 +80,23 @@ def register_external(spark: SparkSession, name: str, path: str, source: str = "
     """Name files as a catalog table without copying them; returns the table."""
     spark.catalog.createTable(name, path=path, source=source, schema=schema)
     return spark.table(name)
+
+
+def partition_sizes(spark: SparkSession, path: str, col: str) -> DataFrame:
+    """Rows, files and bytes per partition value, largest first.
+
+    File counts and sizes come from the file metadata columns, so no data
+    column is read.
+    """
+    rows = spark.read.parquet(path).select(col, F.col("_metadata.file_path").alias("_file"),
+                                            F.col("_metadata.file_size").alias("_size"))
+    per_file = rows.groupBy(col, "_file").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
+    return (per_file.groupBy(col).agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("files"),
+                                      F.sum("_size").alias("bytes"))
+                    .orderBy(F.desc("rows"), F.asc_nulls_last(col)))
+
+
+def create_table_as(spark: SparkSession, name: str, df: DataFrame, path: str) -> DataFrame:
+    """Create or replace a catalog table at ``path`` from a query; returns the table."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return spark.table(name)

@@ -91,3 +91,25 @@ def test_layouts_agree_and_partitioned_scan_prunes(spark, small_dir):
     stats = layout.rows_per_partition(spark, paths["partitioned"], "dropoff_date").collect()
     assert sum(r["rows"] for r in stats) == fhv.count()
     assert [r["rows"] for r in stats] == sorted((r["rows"] for r in stats), reverse=True)
+
+
+def test_partition_sizes_and_table_creation(spark, small_dir, tmp_out):
+    fhv = read_table(spark, small_dir, "fhv_trips")
+    layout.write_date_partitioned(fhv, f"{tmp_out}/p", "dropoff_datetime", "dropoff_date")
+    sizes = layout.partition_sizes(spark, f"{tmp_out}/p", "dropoff_date").collect()
+    assert sum(r["rows"] for r in sizes) == fhv.count()
+    assert all(r["files"] >= 1 and r["bytes"] > 0 for r in sizes)
+    table = layout.create_table_as(spark, "fhv_copy_for_test", fhv.limit(10), f"{tmp_out}/t")
+    assert table.count() == 10
+    again = layout.create_table_as(spark, "fhv_copy_for_test", fhv.limit(3), f"{tmp_out}/t")
+    assert again.count() == 3
+
+
+def test_topic_options():
+    from fareline.sources import kafka
+    opts = kafka.reader_options("broker:9092", "rides_json", "earliest", 1000)
+    assert opts["subscribe"] == "rides_json" and opts["startingOffsets"] == "earliest"
+    assert opts["maxOffsetsPerTrigger"] == "1000"
+    assert kafka.writer_options("broker:9092", "out")["topic"] == "out"
+    with pytest.raises(ValueError):
+        kafka.reader_options("broker:9092", "t", "middle")

@@ -168,3 +168,16 @@ def test_approx_active_users_within_five_percent(spark, sf_dir):
                   .agg(F.count_distinct("userA").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_good_trader_filter_on_a_stream(spark, small_dir, tmp_out):
+    from fareline.plans.orders import orders_of_good_traders
+    from fareline.sources.tables import read_table
+    orders = read_table(spark, small_dir, "trade_orders")
+    flags = read_table(spark, small_dir, "trader_flags")
+    orders.write.parquet(f"{tmp_out}/in/a")
+    stream = file_stream(spark, f"{tmp_out}/in/*/*.parquet", schemas.TRADE_ORDERS)
+    sinks.run_append(orders_of_good_traders(stream, flags), f"{tmp_out}/out", f"{tmp_out}/ck")
+    got = spark.read.parquet(f"{tmp_out}/out")
+    want = orders_of_good_traders(orders, flags)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
