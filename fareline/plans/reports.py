@@ -7,12 +7,11 @@ every aggregate is computed partially in each task before its shuffle.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.functions.trips import (day_range, duration, hour_start, in_month,
+from fareline.functions.trips import (day_range, hour_start, in_month,
                                       month_start, route_label)
 from fareline.operators.joins import has_at_most, maybe_broadcast, MAX_BROADCAST_ROWS
 from fareline.operators.ranking import rows_at_max, top_k, top_k_per_group
