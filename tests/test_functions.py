@@ -217,3 +217,22 @@ def test_blocked_words_law(spark, small_dir):
     total = word_count(posts).agg(F.sum("count")).first()[0]
     assert seen.get["removed"] + kept == total
     assert counts.where(F.col("word").isin("the", "and", "late")).count() == 0
+
+
+def test_day_range_is_whole_days(spark):
+    from fareline.functions.trips import day_range
+    rows = [(dt.datetime(2019, 6, 1, 0, 0, 0),), (dt.datetime(2019, 6, 30, 23, 59, 59),),
+            (dt.datetime(2019, 7, 1, 0, 0, 0),), (dt.datetime(2019, 5, 31, 23, 59, 59),), (None,)]
+    df = spark.createDataFrame(rows, "t timestamp")
+    got = [r[0] for r in df.where(day_range(F.col("t"), "2019-06-01", "2019-06-30")).collect()]
+    assert got == [dt.datetime(2019, 6, 1, 0, 0, 0), dt.datetime(2019, 6, 30, 23, 59, 59)]
+
+
+def test_uneven_sliding_windows(spark):
+    from fareline.streaming.windows import sliding_rows
+    base = dt.datetime(2024, 3, 4, 0, 0, 0)
+    df = spark.createDataFrame([(base + dt.timedelta(seconds=s),) for s in (0, 1, 2, 3, 5)], "ts timestamp")
+    per_row = {r["ts"]: r["n"] for r in sliding_rows(df, "ts", "6 seconds", "4 seconds")
+               .groupBy("ts").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Windows start every 4 s and last 6 s: [-4, 2) and [0, 6) overlap for seconds 0 and 1.
+    assert [per_row[base + dt.timedelta(seconds=s)] for s in (0, 1, 2, 3, 5)] == [2, 2, 1, 1, 2]
