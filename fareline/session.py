@@ -56,7 +56,10 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None  # sessions without a SparkContext handle (Spark Connect)
     if not path:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
