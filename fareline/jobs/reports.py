@@ -59,13 +59,23 @@ FROM trips GROUP BY 1, 2, 3"""
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly revenue and trip count per pickup location, per service, from 2020."""
-    frames = []
-    for service, table, pickup in [("Green", "green_trips", "lpep_pickup_datetime"),
-                                   ("Yellow", "yellow_trips", "tpep_pickup_datetime")]:
-        out = run_dir(spark, f"hourly_revenue_{service.lower()}")
-        reports.hourly_revenue(_t(spark, data_dir, table), pickup).write.parquet(out)
-        frames.append(spark.read.parquet(out).select(F.lit(service).alias("service_type"), "*"))
+    """Hourly revenue and trip count per pickup location, per service, from 2020.
+
+    Each service's report is written as its own Parquet data set; the two
+    independent jobs run side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    services = [("Green", "green_trips", "lpep_pickup_datetime"),
+                ("Yellow", "yellow_trips", "tpep_pickup_datetime")]
+    outs = {service: run_dir(spark, f"hourly_revenue_{service.lower()}") for service, _, _ in services}
+
+    def write(item):
+        service, table, pickup = item
+        reports.hourly_revenue(_t(spark, data_dir, table), pickup).write.parquet(outs[service])
+
+    with ThreadPoolExecutor(max_workers=len(services)) as pool:
+        list(pool.map(write, services))
+    frames = [spark.read.parquet(outs[s]).select(F.lit(s).alias("service_type"), "*") for s, _, _ in services]
     return frames[0].unionByName(frames[1])
 
 

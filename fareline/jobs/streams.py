@@ -184,10 +184,16 @@ GROUP BY 1, 2, 3"""
 
 
 def arrived_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append arriving decoded rides to a table, then count distinct vendors in it."""
+    """Append arriving decoded rides to a table, then count distinct vendors in it with SQL.
+
+    Exact distinct counts are not available on a stream, so the stream only
+    appends; the count is an ordinary batch query over what has arrived.
+    """
+    from fareline.operators.sql import sql_over
     out, ck = _dirs(spark, "arrived_rides")
     sinks.run_append(rides.csv_rides(read_table_stream(spark, data_dir, "ride_messages")), out, ck)
-    return spark.read.parquet(out).agg(F.count_distinct("vendor_id").alias("vendors"))
+    return sql_over(spark, {"arrived_rides": spark.read.parquet(out)},
+                    "SELECT count(DISTINCT vendor_id) AS vendors FROM arrived_rides")
 
 
 ARRIVED_DISTINCT_VENDORS_SQL = f"SELECT count(DISTINCT vendor_id) AS vendors FROM {RIDE_CSV_SQL}"
