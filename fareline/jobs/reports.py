@@ -54,7 +54,7 @@ SELECT PULocationID AS revenue_zone, date_trunc('month', pickup_datetime) AS rev
   CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue_monthly_total_amount,
   CAST(sum(CAST(congestion_surcharge AS DECIMAL(18,2))) AS DOUBLE) AS revenue_monthly_congestion_surcharge,
   avg(passenger_count) AS avg_monthly_passenger_count,
-  CAST(avg(CAST(trip_distance AS DECIMAL(18,2))) AS DOUBLE) AS avg_monthly_trip_distance
+  sum(CAST(round(trip_distance * 100) AS BIGINT)) / (count(trip_distance) * 100.0) AS avg_monthly_trip_distance
 FROM trips GROUP BY 1, 2, 3"""
 
 
@@ -154,7 +154,7 @@ def top_routes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 TOP_ROUTES_SQL = """WITH r AS (
   SELECT coalesce(pz.zone, 'Unknown') || ' / ' || coalesce(dz.zone, 'Unknown') AS route,
          count(*) AS trips,
-         CAST(sum(CAST(total_amount AS DECIMAL(18,2))) / count(total_amount) AS DOUBLE) AS avg_total
+         sum(CAST(round(total_amount * 100) AS BIGINT)) / (count(total_amount) * 100.0) AS avg_total
   FROM yellow_trips t
   LEFT JOIN zones pz ON t.PULocationID = pz.locationid
   LEFT JOIN zones dz ON t.DOLocationID = dz.locationid

@@ -103,8 +103,8 @@ def monthly_zone_revenue_sql():
   service_type,
   {sums},
   count(*) AS total_monthly_trips,
-  CAST(avg(passenger_count) AS DOUBLE) AS avg_monthly_passenger_count,
-  CAST(avg(trip_distance) AS DOUBLE) AS avg_monthly_trip_distance
+  CAST(sum(passenger_count) AS DOUBLE) / count(passenger_count) AS avg_monthly_passenger_count,
+  CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
 FROM ({fact_trips_sql()}) f
 GROUP BY 1, 2, 3"""
 

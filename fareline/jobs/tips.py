@@ -65,7 +65,12 @@ def tip_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = []
     for c in tips.NUMERIC:
         x = F.col(c).cast("double")
-        aggs += [F.min(x).alias(f"{c}|min"), F.max(x).alias(f"{c}|max"), F.avg(x).alias(f"{c}|mean"),
+        # Counts are whole numbers and the rest two-decimal amounts: the mean is
+        # taken from an exact sum of whole units.
+        unit = 1 if c == "passenger_count" else 100
+        units = F.round(x * unit).cast("long")
+        exact_mean = F.try_divide(F.sum(units), F.count(x) * F.lit(float(unit)))
+        aggs += [F.min(x).alias(f"{c}|min"), F.max(x).alias(f"{c}|max"), exact_mean.alias(f"{c}|mean"),
                  F.stddev_samp(x).alias(f"{c}|stddev"),
                  F.lit(None).cast("bigint").alias(f"{c}|category_count"),
                  F.count_if(F.col(c).isNull()).alias(f"{c}|null_count")]
@@ -87,7 +92,8 @@ def tip_feature_info(spark: SparkSession, data_dir: str) -> DataFrame:
 TIP_FEATURE_INFO_SQL = f"""WITH f AS ({TIP_FEATURES_SQL}), t AS (SELECT * FROM f WHERE tip_amount IS NOT NULL)
 """ + "\nUNION ALL\n".join(
     [f"""SELECT '{c}' AS input, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max,
-  CAST(avg({c}) AS DOUBLE) AS mean, stddev_samp({c}) AS stddev, CAST(NULL AS BIGINT) AS category_count,
+  sum(CAST(round({c} * {1 if c == 'passenger_count' else 100}) AS BIGINT)) / (count({c}) * {1.0 if c == 'passenger_count' else 100.0}) AS mean,
+  stddev_samp({c}) AS stddev, CAST(NULL AS BIGINT) AS category_count,
   count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM t""" for c in tips.NUMERIC]
     + [f"""SELECT '{c}', NULL, NULL, NULL, NULL, count(DISTINCT {c}),
   count(*) FILTER (WHERE {c} IS NULL) FROM t""" for c in tips.CATEGORICAL])

@@ -17,18 +17,25 @@ from fareline.operators.joins import has_at_most, maybe_broadcast, MAX_BROADCAST
 from fareline.operators.ranking import rows_at_max, top_k, top_k_per_group
 from fareline.operators.sets import union_common, union_tagged
 
-CENTS = "decimal(18,2)"
+def cents(col: str | Column) -> Column:
+    """A two-decimal amount as a whole number of cents (64-bit)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c * 100).cast("long")
 
 
 def exact_sum(col: str | Column) -> Column:
-    """Sum of a two-decimal money column, exact in cents, returned as double."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(CENTS)).cast("double")
+    """Sum of a two-decimal amount, exact in cents, returned as double.
+
+    Summing 64-bit cents is exact and independent of row order, and as
+    cheap as summing doubles (no per-row decimal conversion).
+    """
+    return F.sum(cents(col)) / F.lit(100.0)
 
 
 def exact_avg(col: str | Column) -> Column:
+    """Mean of a two-decimal amount from its exact cent total (nulls ignored)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.cast(CENTS)).cast("double")
+    return F.try_divide(F.sum(cents(c)), F.count(c) * F.lit(100.0))
 
 
 # --- monthly revenue per location -------------------------------------------
@@ -101,8 +108,8 @@ def revenue_side_by_side(green: DataFrame, yellow: DataFrame, zones: DataFrame,
         mine = F.col("service") == name
         n = F.count_if(mine)
         return [
-            F.when(n > 0, F.sum(F.when(mine, F.col("total_amount").cast(CENTS)))
-                   .cast("double")).alias(f"{name}_amount"),
+            F.when(n > 0, F.sum(F.when(mine, cents("total_amount"))) / F.lit(100.0))
+             .alias(f"{name}_amount"),
             F.when(n > 0, n).alias(f"{name}_number_records"),
         ]
 
@@ -167,7 +174,7 @@ def route_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     pairs = (trips.groupBy("PULocationID", "DOLocationID")
                   .agg(F.count(F.lit(1)).alias("n"),
-                       F.sum(F.col("total_amount").cast(CENTS)).alias("s"),
+                       F.sum(cents("total_amount")).alias("s"),
                        F.count("total_amount").alias("c")))
     names = maybe_broadcast(zones.select("locationid", "zone"))
     pu = names.select(F.col("locationid").alias("_pu"), F.col("zone").alias("_pz"))
@@ -177,7 +184,7 @@ def route_stats(trips: DataFrame, zones: DataFrame) -> DataFrame:
                      .select(route_label(F.col("_pz"), F.col("_dz")).alias("route"), "n", "s", "c"))
     return (labelled.groupBy("route")
                     .agg(F.sum("n").alias("trips"),
-                         (F.sum("s") / F.sum("c")).cast("double").alias("avg_total")))
+                         F.try_divide(F.sum("s"), F.sum("c") * F.lit(100.0)).alias("avg_total")))
 
 
 def top_routes(trips: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
@@ -231,11 +238,14 @@ def zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def vector_sum(df: DataFrame, array_col: str, length: int, scale: int = 2) -> DataFrame:
     """Element-wise sum of a fixed-length numeric array column (one row).
 
-    Each position is summed as an exact decimal in one aggregation pass, so
-    no row is exploded and the work is partial-aggregated per task.
+    Each position is summed as exact 64-bit units of ``10^-scale`` in one
+    aggregation pass, so no row is exploded and the work is partial-aggregated
+    per task.
     """
-    sums = [F.sum(F.col(array_col)[i].cast(f"decimal(28,{scale})")) for i in range(length)]
-    return df.agg(F.array(*[F.round(s, scale).cast("double") for s in sums]).alias("sum"))
+    unit = 10 ** scale
+    sums = [F.sum(F.round(F.col(array_col)[i] * unit).cast("long")) / F.lit(float(unit))
+            for i in range(length)]
+    return df.agg(F.array(*sums).alias("sum"))
 
 
 TRIP_MONEY_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
