@@ -236,3 +236,13 @@ def test_uneven_sliding_windows(spark):
                .groupBy("ts").agg(F.count(F.lit(1)).alias("n")).collect()}
     # Windows start every 4 s and last 6 s: [-4, 2) and [0, 6) overlap for seconds 0 and 1.
     assert [per_row[base + dt.timedelta(seconds=s)] for s in (0, 1, 2, 3, 5)] == [2, 2, 1, 1, 2]
+
+
+def test_good_customers_known_answer(spark):
+    from fareline import schemas
+    from fareline.plans.orders import orders_of_good_traders
+    orders = spark.createDataFrame([("t", i, i, 1, 1.0, "buy") for i in range(10)] + [("t", 10, 11, 1, 1.0, "buy")],
+                                   schemas.TRADE_ORDERS)
+    flags = spark.createDataFrame([(i, i % 2 == 0) for i in range(10)] + [(12, None)], schemas.TRADER_FLAGS)
+    kept = sorted(r["cId"] for r in orders_of_good_traders(orders, flags).collect())
+    assert kept == [0, 2, 4, 6, 8]
