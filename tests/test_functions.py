@@ -246,3 +246,11 @@ def test_good_customers_known_answer(spark):
     flags = spark.createDataFrame([(i, i % 2 == 0) for i in range(10)] + [(12, None)], schemas.TRADER_FLAGS)
     kept = sorted(r["cId"] for r in orders_of_good_traders(orders, flags).collect())
     assert kept == [0, 2, 4, 6, 8]
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_out):
+    from fareline.cli import available_jobs, main
+    assert {"monthly_zone_revenue", "trips_on_day", "build_trip_warehouse"} <= set(available_jobs())
+    assert main(["trips_on_day", small_dir, f"{tmp_out}/day", "--param", "day=2019-01-02"]) == 0
+    row = spark.read.parquet(f"{tmp_out}/day").first()
+    assert str(row["day"]) == "2019-01-02" and row["started"] >= row["started_and_ended"]
