@@ -156,15 +156,17 @@ TUMBLING_VENDOR_COUNTS_SQL = f"""SELECT window_start, window_end, VendorID, coun
 FROM {window_sql(VALID_RIDES_SQL, '"timestamp"', 60, 60)} GROUP BY 1, 2, 3"""
 
 
-def ride_csv_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_csv_stream_counts(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """Streaming comma-space rides per vendor per 10-minute window sliding by 5.
 
     One source feeds two queries: windowed counts, published as keyed
     messages carrying their window bounds, and all-time counts per vendor.
+    ``lateness`` bounds the window state (rides later than that are dropped);
+    by default every ride counts.
     """
     base = run_dir(spark, "ride_csv_stream_counts")
     decoded = rides.csv_rides(read_table_stream(spark, data_dir, "ride_messages"))
-    windowed = rides.sliding_vendor_counts(decoded)
+    windowed = rides.sliding_vendor_counts(decoded, watermark=lateness)
     published = rides.with_count_message(windowed, "vendor_id")
     # Two sinks fed by one source run side by side, each with its own
     # checkpoint, output mode and progress.
@@ -280,15 +282,20 @@ SELECT window_start, window_end, word, count(*) AS count
 FROM {window_sql('w', 'posted_at', 50, 30)} GROUP BY 1, 2, 3"""
 
 
-def approx_active_users_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_active_users_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.005,
+                                 lateness: str | None = None) -> DataFrame:
     """Streaming approximate distinct active users per hour (HyperLogLog++ sketch).
 
     ``rsd`` 0.005 gives 2^16 registers (about 50 KB of state per open hour),
     enough that small hours are counted exactly and large ones within a
-    fraction of a percent.
+    fraction of a percent.  With ``lateness`` (for example ``"2 hours"``) the
+    state of hours older than that behind the newest event is dropped;
+    without it every hour stays updatable and every row counts.
     """
     out, ck = _dirs(spark, "approx_active_users_per_hour")
     inter = read_table_stream(spark, data_dir, "interactions")
+    if lateness:
+        inter = inter.withWatermark("timestamp", lateness)
     counts = inter.groupBy(F.window("timestamp", "1 hour").alias("window")).agg(
         F.approx_count_distinct("userA", rsd).alias("active_users"))
     sinks.run_changelog(flatten_window(counts), out, ck)
