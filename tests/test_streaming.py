@@ -181,3 +181,20 @@ def test_good_trader_filter_on_a_stream(spark, small_dir, tmp_out):
     got = spark.read.parquet(f"{tmp_out}/out")
     want = orders_of_good_traders(orders, flags)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_watch_list_counts_on_a_stream(spark, small_dir, tmp_out):
+    from fareline.jobs.events import watch_list_counts, watched_interactions
+    from fareline.sources.tables import read_table
+    from fareline.streaming.windows import windowed_count
+    inter = read_table(spark, small_dir, "interactions")
+    watch = read_table(spark, small_dir, "watch_list")
+    inter.write.parquet(f"{tmp_out}/in/a")
+    stream = file_stream(spark, f"{tmp_out}/in/*/*.parquet", schemas.INTERACTIONS)
+    kept = watched_interactions(stream, watch).withWatermark("timestamp", "10 minutes")
+    counts = windowed_count(kept, "timestamp", "60 seconds", "10 seconds", keys=("userA",))
+    sinks.run_append(counts, f"{tmp_out}/out", f"{tmp_out}/ck")
+    got = sinks.final_windows(spark, f"{tmp_out}/out", f"{tmp_out}/ck", ["userA"], "count")
+    want = watch_list_counts(spark, small_dir)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
