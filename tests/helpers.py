@@ -31,3 +31,13 @@ def spark_rows(df):
 
 def duck_rows(con, sql):
     return sorted((tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)
+
+
+def plan_of(df) -> str:
+    """The physical plan as ``explain()`` prints it (after adaptive planning when run)."""
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

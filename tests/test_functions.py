@@ -254,3 +254,14 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_out):
     assert main(["trips_on_day", small_dir, f"{tmp_out}/day", "--param", "day=2019-01-02"]) == 0
     row = spark.read.parquet(f"{tmp_out}/day").first()
     assert str(row["day"]) == "2019-01-02" and row["started"] >= row["started_and_ended"]
+
+
+def test_avro_schemas_describe_the_ride_fields():
+    import json
+    from fareline.sources import avro
+    key = json.loads(avro.RIDE_KEY_SCHEMA)
+    value = json.loads(avro.RIDE_VALUE_SCHEMA)
+    assert key["type"] == value["type"] == "record"
+    assert [f["name"] for f in key["fields"]] == ["vendor_id"]
+    assert [f["name"] for f in value["fields"]] == ["vendor_id", "passenger_count", "trip_distance",
+                                                    "payment_type", "total_amount"]

@@ -85,7 +85,8 @@ def test_layouts_agree_and_partitioned_scan_prunes(spark, small_dir):
         assert _same_rows(spark.read.parquet(p).select(*fhv.columns), fhv)
     q = jobs.filtered_count(spark.read.parquet(paths["partitioned"]), "2019-01-01", "2019-03-31",
                             jobs.DEFAULT_BASES, "dropoff_date")
-    plan = q._jdf.queryExecution().executedPlan().toString()
+    from tests.helpers import plan_of
+    plan = plan_of(q)
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan
     stats = layout.rows_per_partition(spark, paths["partitioned"], "dropoff_date").collect()
     assert sum(r["rows"] for r in stats) == fhv.count()

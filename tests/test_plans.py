@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from fareline.jobs import events, reports, warehouse
-
-
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.helpers import plan_of
 
 
 def test_fact_trips_broadcasts_zones(spark, sf_dir):
