@@ -15,10 +15,15 @@ from fareline.functions import codecs
 from fareline.functions.text import normalized_words
 from fareline.jobs.sql_text import (RIDE_CSV_SQL, RIDE_JSON_PARSED_SQL, VALID_RIDES_SQL,
                                     normalized_words_sql, window_sql)
+from fareline import schemas
+from fareline.operators.sql import sql_over
 from fareline.plans.orders import signed_quantity
 from fareline.session import run_dir
-from fareline.sources.tables import read_table, read_table_stream
+from fareline.sources.tables import read_table, read_table_stream, table_path
 from fareline.streaming import joins, rides, sinks, state
+from fareline.streaming.batches import (LogSummaries, MessageSummaries, RefreshedLookupJoin,
+                                        UnionStatic)
+from fareline.streaming.sources import message_stream
 from fareline.streaming.windows import flatten_window
 
 
@@ -191,7 +196,6 @@ def arrived_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact distinct counts are not available on a stream, so the stream only
     appends; the count is an ordinary batch query over what has arrived.
     """
-    from fareline.operators.sql import sql_over
     out, ck = _dirs(spark, "arrived_rides")
     sinks.run_append(rides.csv_rides(read_table_stream(spark, data_dir, "ride_messages")), out, ck)
     return sql_over(spark, {"arrived_rides": spark.read.parquet(out)},
@@ -313,9 +317,6 @@ def _run_batches(stream: DataFrame, handler, checkpoint: str):
 
 def stream_join_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed orders joined, batch by batch, to the current trader-flag file."""
-    from fareline import schemas
-    from fareline.sources.tables import table_path
-    from fareline.streaming.batches import RefreshedLookupJoin
     out, ck = _dirs(spark, "orders_with_flags")
     orders = read_table_stream(spark, data_dir, "trade_orders")
     _run_batches(orders, RefreshedLookupJoin(table_path(data_dir, "trader_flags"),
@@ -325,7 +326,6 @@ def stream_join_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_union_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch of interactions plus the watch-list users as static rows."""
-    from fareline.streaming.batches import UnionStatic
     out, ck = _dirs(spark, "interactions_with_watch_list")
     cols = ["userA", "userB", "timestamp", "interaction"]
     static = (_t(spark, data_dir, "watch_list").distinct()
@@ -341,7 +341,6 @@ def stream_union_static(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch message counts, newest times and top keys (and log traffic)."""
-    from fareline.streaming.batches import LogSummaries, MessageSummaries
     base = run_dir(spark, "per_batch_summaries")
     _run_batches(read_table_stream(spark, data_dir, "ride_messages"),
                  MessageSummaries(f"{base}/messages"), f"{base}/messages_checkpoint")
@@ -358,7 +357,6 @@ def running_vendor_counts(spark: SparkSession, source: str, out: str, checkpoint
     state and offsets live in ``checkpoint``, so a stop and restart neither
     loses nor double-counts a message.
     """
-    from fareline.streaming.sources import message_stream
     msgs = message_stream(spark, source, max_files_per_trigger)
     sinks.run_changelog(rides.trips_by_vendor(rides.valid_json_rides(msgs)), out, checkpoint)
     return sinks.latest(spark, out, ["VendorID"])
@@ -373,7 +371,6 @@ def archive_rides(spark: SparkSession, source: str, out: str, checkpoint: str,
     file sink's log and the checkpoint make each file count exactly once,
     also across restarts.
     """
-    from fareline.streaming.sources import message_stream
     decoded = rides.csv_rides(message_stream(spark, source, max_files_per_trigger))
     dated = decoded.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
     sinks.run_append(dated, out, checkpoint, partition_by=["pickup_date"])
