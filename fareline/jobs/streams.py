@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions import codecs
-from fareline.functions.text import normalized_words
+from fareline.functions.text import hashtags, normalized_words
+from fareline.jobs.events import TRENDING_TAGS_SQL
 from fareline.jobs.sql_text import (RIDE_CSV_SQL, RIDE_JSON_PARSED_SQL, VALID_RIDES_SQL,
                                     normalized_words_sql, window_sql)
 from fareline import schemas
+from fareline.operators.ranking import top_k_per_group
 from fareline.operators.sql import sql_over
 from fareline.plans.orders import signed_quantity
 from fareline.session import run_dir
@@ -375,3 +377,28 @@ def archive_rides(spark: SparkSession, source: str, out: str, checkpoint: str,
     dated = decoded.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
     sinks.run_append(dated, out, checkpoint, partition_by=["pickup_date"])
     return spark.read.parquet(out)
+
+
+# The streamed ranking equals the batch one.
+TRENDING_TAGS_STREAM_SQL = TRENDING_TAGS_SQL
+
+
+def trending_tags_stream(spark: SparkSession, data_dir: str, size: str = "20 seconds",
+                         slide: str = "10 seconds", k: int = 10,
+                         lateness: str = "5 seconds") -> DataFrame:
+    """Streaming hashtag counts per sliding window, ranked per window over the sink.
+
+    A stream cannot rank, so the stream only counts tags per window (append
+    mode behind a watermark); the top ``k`` per window is a batch query over
+    the windows written so far, plus those still open at end of input.
+    """
+    out, ck = _dirs(spark, "trending_tags_stream")
+    posts = read_table_stream(spark, data_dir, "posts").where(F.col("text").isNotNull())
+    tags = posts.select("posted_at", F.explode(hashtags(F.col("text"))).alias("tag"))
+    counts = (tags.withWatermark("posted_at", lateness)
+                  .groupBy(F.window("posted_at", size, slide).alias("window"), "tag")
+                  .agg(F.count(F.lit(1)).alias("count")))
+    sinks.run_append(flatten_window(counts), out, ck)
+    windows = sinks.final_windows(spark, out, ck, ["tag"], "count")
+    ranked = top_k_per_group(windows, ["window_start", "window_end"], [F.desc("count"), F.asc("tag")], k)
+    return ranked.select("window_start", "window_end", "rank", "tag", "count")

@@ -198,3 +198,12 @@ def test_watch_list_counts_on_a_stream(spark, small_dir, tmp_out):
     want = watch_list_counts(spark, small_dir)
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_trending_tags_stream_equals_batch(spark, sf_dir):
+    from fareline.jobs.events import trending_tags
+    from fareline.jobs.streams import trending_tags_stream
+    got = trending_tags_stream(spark, sf_dir)
+    want = trending_tags(spark, sf_dir)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
