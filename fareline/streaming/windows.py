@@ -43,12 +43,15 @@ def windowed_agg(df: DataFrame, ts: str, size: str, slide: str | None, keys: tup
 
 def windowed_counts_joined(a: DataFrame, b: DataFrame, ts: str, key: str,
                            short: str, long: str, slide: str,
-                           a_name: str, b_name: str) -> DataFrame:
+                           a_name: str, b_name: str, how: str = "inner") -> DataFrame:
     """Join per-key counts of two inputs over windows of different length.
 
     For each window end ``t`` (a multiple of ``slide``) and key, ``a_name``
     counts ``a`` rows in ``[t - short, t)`` and ``b_name`` counts ``b`` rows
-    in ``[t - long, t)``; only pairs where both are positive are kept.  Both
+    in ``[t - long, t)``.  ``how`` picks the pairs kept, as a join of the two
+    count tables would: ``inner`` (both positive), ``left`` (``a`` positive),
+    ``right`` (``b`` positive) or ``full`` (either); an absent side's count
+    is null.  Both
     inputs are tagged, unioned and grouped once by the longer sliding window,
     a row of ``a`` counting only when it lies in the window's last ``short``;
     this runs in one stateful aggregation, also on streams.
@@ -61,5 +64,8 @@ def windowed_counts_joined(a: DataFrame, b: DataFrame, ts: str, key: str,
     counts = tagged.groupBy("window", key).agg(
         F.count_if(F.col("_is_a") & in_short).alias(a_name),
         F.count_if(~F.col("_is_a")).alias(b_name))
-    kept = counts.where((F.col(a_name) > 0) & (F.col(b_name) > 0))
-    return kept.select(F.col("window.end").alias("window_end"), key, a_name, b_name)
+    has_a, has_b = F.col(a_name) > 0, F.col(b_name) > 0
+    keep = {"inner": has_a & has_b, "left": has_a, "right": has_b, "full": has_a | has_b}[how]
+    return counts.where(keep).select(
+        F.col("window.end").alias("window_end"), key,
+        F.when(has_a, F.col(a_name)).alias(a_name), F.when(has_b, F.col(b_name)).alias(b_name))

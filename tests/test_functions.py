@@ -265,3 +265,26 @@ def test_avro_schemas_describe_the_ride_fields():
     assert [f["name"] for f in key["fields"]] == ["vendor_id"]
     assert [f["name"] for f in value["fields"]] == ["vendor_id", "passenger_count", "trip_distance",
                                                     "payment_type", "total_amount"]
+
+
+def test_windowed_count_join_variants(spark):
+    from fareline.streaming.windows import windowed_counts_joined
+    base = dt.datetime(2024, 3, 4, 0, 0, 0)
+    # Made-up retweets at 1 s and mentions at 1 s and 15 s for user 1; a lone mention for user 2.
+    a = spark.createDataFrame([(1, base + dt.timedelta(seconds=1))], "userA long, timestamp timestamp")
+    b = spark.createDataFrame([(1, base + dt.timedelta(seconds=1)), (1, base + dt.timedelta(seconds=15)),
+                               (2, base + dt.timedelta(seconds=2))], "userA long, timestamp timestamp")
+
+    def run(how):
+        out = windowed_counts_joined(a, b, "timestamp", "userA", "4 seconds", "20 seconds", "4 seconds",
+                                     "rt_count", "mt_count", how)
+        return sorted((int((r["window_end"] - base).total_seconds()), r["userA"], r["rt_count"], r["mt_count"])
+                      for r in out.collect())
+
+    inner = run("inner")
+    assert inner == [(4, 1, 1, 1)]
+    assert set(inner) <= set(run("left")) and set(inner) <= set(run("right"))
+    assert all(r[2] is not None for r in run("left")) and all(r[3] is not None for r in run("right"))
+    full = run("full")
+    assert set(run("left")) | set(run("right")) == set(full)
+    assert (4, 2, None, 1) in full and (20, 1, None, 2) in full
