@@ -288,3 +288,13 @@ def test_windowed_count_join_variants(spark):
     full = run("full")
     assert set(run("left")) | set(run("right")) == set(full)
     assert (4, 2, None, 1) in full and (20, 1, None, 2) in full
+
+
+def test_global_windowed_reduction(spark):
+    from fareline.streaming.windows import windowed_agg
+    base = dt.datetime(2024, 3, 4, 0, 0, 0)
+    df = spark.createDataFrame([(base + dt.timedelta(seconds=s), v) for s, v in [(0, 1), (5, 2), (12, 4)]],
+                               "ts timestamp, v long")
+    out = windowed_agg(df, "ts", "30 seconds", "10 seconds", (), F.sum("v").alias("total"))
+    got = sorted((int((r["window_start"] - base).total_seconds()), r["total"]) for r in out.collect())
+    assert got == [(-20, 3), (-10, 7), (0, 7), (10, 4)]
