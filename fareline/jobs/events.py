@@ -211,7 +211,7 @@ def join_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                           "20 seconds", "4 seconds", "rt_count", "mt_count")
 
 
-JOIN_WINDOWED_COUNTS_SQL = f"""WITH a AS (
+_WINDOWED_COUNTS_CTE = f"""WITH a AS (
   SELECT window_end, userA, count(*) AS rt_count
   FROM {window_sql("(SELECT * FROM interactions WHERE interaction = 'RT')", '"timestamp"', 4, 4)}
   GROUP BY 1, 2),
@@ -219,7 +219,9 @@ b AS (
   SELECT window_end, userA, count(*) AS mt_count
   FROM {window_sql("(SELECT * FROM interactions WHERE interaction = 'MT')", '"timestamp"', 20, 4)}
   GROUP BY 1, 2)
-SELECT a.window_end, a.userA, rt_count, mt_count FROM a JOIN b USING (window_end, userA)"""
+"""
+
+JOIN_WINDOWED_COUNTS_SQL = _WINDOWED_COUNTS_CTE + """SELECT a.window_end, a.userA, rt_count, mt_count FROM a JOIN b USING (window_end, userA)"""
 
 
 # --- orders ------------------------------------------------------------------
@@ -244,3 +246,16 @@ f AS (SELECT cId, list(good) AS flags FROM trader_flags GROUP BY 1)
 SELECT coalesce(o.cId, f.cId) AS cId, coalesce(o.order_ids, []::BIGINT[]) AS order_ids,
        coalesce(f.flags, []::BOOLEAN[]) AS flags
 FROM o FULL OUTER JOIN f ON o.cId = f.cId"""
+
+
+def join_windowed_counts_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweets in the last 4 s against mentions in the last 20 s, full outer (null where absent)."""
+    inter = _t(spark, data_dir, "interactions")
+    rt = inter.where(F.col("interaction") == "RT")
+    mt = inter.where(F.col("interaction") == "MT")
+    return windows.windowed_counts_joined(rt, mt, "timestamp", "userA", "4 seconds",
+                                          "20 seconds", "4 seconds", "rt_count", "mt_count", "full")
+
+
+JOIN_WINDOWED_COUNTS_FULL_SQL = _WINDOWED_COUNTS_CTE + """SELECT window_end, userA, rt_count, mt_count
+FROM a FULL OUTER JOIN b USING (window_end, userA)"""
