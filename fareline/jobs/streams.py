@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions import codecs
 from fareline.functions.text import hashtags, normalized_words
-from fareline.jobs.events import TRENDING_TAGS_SQL
+from fareline.functions.logs import parse_access_logs as parse_logs
+from fareline.jobs.events import SLIDING_BYTES_BY_IP_SQL, TRENDING_TAGS_SQL
 from fareline.jobs.sql_text import (RIDE_CSV_SQL, RIDE_JSON_PARSED_SQL, VALID_RIDES_SQL,
                                     normalized_words_sql, window_sql)
 from fareline import schemas
@@ -402,3 +403,26 @@ def trending_tags_stream(spark: SparkSession, data_dir: str, size: str = "20 sec
     windows = sinks.final_windows(spark, out, ck, ["tag"], "count")
     ranked = top_k_per_group(windows, ["window_start", "window_end"], [F.desc("count"), F.asc("tag")], k)
     return ranked.select("window_start", "window_end", "rank", "tag", "count")
+
+
+def sliding_bytes_by_ip_stream(spark: SparkSession, data_dir: str, size: str = "6 seconds",
+                               slide: str = "4 seconds", lateness: str = "10 seconds") -> DataFrame:
+    """Streaming requests and bytes per client address per sliding window of receipt time.
+
+    Lines are parsed as they arrive; each window is written once the
+    watermark passes it, and windows still open at end of input are added
+    from the state store.
+    """
+    lines = read_table_stream(spark, data_dir, "log_lines").withWatermark("received_at", lateness)
+    parsed = parse_logs(lines, keep=("received_at",))
+    counts = (parsed.groupBy(F.window("received_at", size, slide).alias("window"), "ip")
+                    .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes")))
+    out, ck = _dirs(spark, "sliding_bytes_by_ip_stream")
+    sinks.run_append(flatten_window(counts), out, ck)
+    windows = sinks.final_windows(spark, out, ck, ["ip"], ["requests", "bytes"],
+                                  state_fields={"requests": "count", "bytes": "sum"})
+    return windows.withColumn("bytes", F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint"))
+
+
+# The streamed windows equal the batch ones.
+SLIDING_BYTES_BY_IP_STREAM_SQL = SLIDING_BYTES_BY_IP_SQL

@@ -91,18 +91,25 @@ def all_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def final_windows(spark: SparkSession, emitted_path: str, checkpoint: str,
-                  keys: list[str], value: str) -> DataFrame:
+                  keys: list[str], value: str | list[str],
+                  state_fields: dict[str, str] | None = None) -> DataFrame:
     """Windows an append-mode aggregation emitted, plus those still open in state.
 
     When a bounded input ends, windows whose end lies beyond the watermark
     stay in the state store; reading them from the checkpoint completes the
     result without emitting any window twice.  ``keys`` are the grouping
-    columns after the window; ``value`` is the aggregate column.
+    columns after the window; ``value`` names the aggregate column(s).  The
+    state keeps each aggregate's running buffer (``count`` for a count,
+    ``sum`` for a sum); ``state_fields`` maps output names to those fields
+    when they differ, and the caller applies any finishing step (such as
+    turning a null sum into 0) to the combined rows.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    fields = state_fields or {}
     emitted = spark.read.parquet(emitted_path)
     state = spark.read.format("statestore").load(checkpoint)
     pending = state.select(F.col("key.window.start").alias("window_start"),
                            F.col("key.window.end").alias("window_end"),
                            *[F.col(f"key.{k}").alias(k) for k in keys],
-                           F.col(f"value.{value}").alias(value))
+                           *[F.col(f"value.{fields.get(v, v)}").alias(v) for v in values])
     return emitted.unionByName(pending)
