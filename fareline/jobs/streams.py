@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fareline.functions import codecs
 from fareline.functions.text import hashtags, normalized_words
 from fareline.functions.logs import parse_access_logs as parse_logs
-from fareline.jobs.events import SLIDING_BYTES_BY_IP_SQL, TRENDING_TAGS_SQL
+from fareline.jobs.events import (SLIDING_BYTES_BY_IP_SQL, SLIDING_LOG_COUNT_SQL, TRENDING_TAGS_SQL,
+                                  WATCH_LIST_COUNTS_SQL, watched_interactions)
 from fareline.jobs.sql_text import (RIDE_CSV_SQL, RIDE_JSON_PARSED_SQL, VALID_RIDES_SQL,
                                     normalized_words_sql, window_sql)
 from fareline import schemas
@@ -426,3 +427,38 @@ def sliding_bytes_by_ip_stream(spark: SparkSession, data_dir: str, size: str = "
 
 # The streamed windows equal the batch ones.
 SLIDING_BYTES_BY_IP_STREAM_SQL = SLIDING_BYTES_BY_IP_SQL
+
+
+def sliding_log_count_stream(spark: SparkSession, data_dir: str, size: str = "6 seconds",
+                             slide: str = "4 seconds", lateness: str = "10 seconds") -> DataFrame:
+    """Streaming access-log lines per sliding window of receipt time (countByWindow)."""
+    lines = read_table_stream(spark, data_dir, "log_lines").withWatermark("received_at", lateness)
+    counts = lines.groupBy(F.window("received_at", size, slide).alias("window")).agg(
+        F.count(F.lit(1)).alias("count"))
+    out, ck = _dirs(spark, "sliding_log_count_stream")
+    sinks.run_append(flatten_window(counts), out, ck)
+    return sinks.final_windows(spark, out, ck, [], "count")
+
+
+# The streamed windows equal the batch ones.
+SLIDING_LOG_COUNT_STREAM_SQL = SLIDING_LOG_COUNT_SQL
+
+
+def watch_list_counts_stream(spark: SparkSession, data_dir: str, size: str = "60 seconds",
+                             slide: str = "10 seconds", lateness: str = "15 minutes") -> DataFrame:
+    """Streaming interactions of watched users per user and sliding window.
+
+    A stream-static semi-join against the watch list, then a watermarked
+    sliding count; windows still open at end of input come from the state.
+    """
+    inter = read_table_stream(spark, data_dir, "interactions")
+    kept = watched_interactions(inter, _t(spark, data_dir, "watch_list")).withWatermark("timestamp", lateness)
+    counts = kept.groupBy(F.window("timestamp", size, slide).alias("window"), "userA").agg(
+        F.count(F.lit(1)).alias("count"))
+    out, ck = _dirs(spark, "watch_list_counts_stream")
+    sinks.run_append(flatten_window(counts), out, ck)
+    return sinks.final_windows(spark, out, ck, ["userA"], "count")
+
+
+# The streamed windows equal the batch ones.
+WATCH_LIST_COUNTS_STREAM_SQL = WATCH_LIST_COUNTS_SQL
