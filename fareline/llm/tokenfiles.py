@@ -122,41 +122,55 @@ class TokenFileReader:
 class WordEncoder:
     """Ids of texts from a tokenizer that never joins what white space separates.
 
-    Words are encoded by the library the first time they occur, many at once
-    with a mark between them, and remembered.
+    Words are encoded by the library the first time they occur, many at once,
+    and remembered.  The last token of a run of letters is marked in the
+    vocabulary, which tells where one word of letters ends and the next begins;
+    other words are encoded one by one.
     """
 
-    MARK = "\N{PILCROW SIGN}"
+    WORD_END = "</w>"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(self.WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
-        self.mark = self._encode([self.MARK])[0]
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.MARK not in w]
-        groups = [plain[i:i + 200] for i in range(0, len(plain), 200)]
-        joined = self._encode([f" {self.MARK} ".join(group) for group in groups])
-        pack = lambda ids: np.array(ids, "<u4").tobytes()
-        for group, ids in zip(groups, joined):
-            found = np.array([*self.mark, *ids, *self.mark], "<u4")
-            cuts = np.flatnonzero(found == self.mark[-1])
-            for word, i, j in zip(group, cuts + 1, cuts[1:] - len(self.mark) + 1):
-                self.known[word.encode()] = found[i:j].tobytes()
-        marked = [w for w in words if self.MARK in w]
-        self.known.update(zip(map(str.encode, marked), map(pack, self._encode(marked))))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4")
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [word.decode() for word in words]
+        letters = [text for text in texts if text.isalpha()]
+        single = [text for text in texts if not text.isalpha()]
+        groups = [letters[i:i + 200] for i in range(0, len(letters), 200)]
+        for group, ids in zip(groups, self._encode([" ".join(group) for group in groups])):
+            cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            if len(cuts) != len(group):  # a letter that normalisation takes apart
+                single += group
+                continue
+            packed = ids.tobytes()
+            for word, i, j in zip(group, [0, *cuts], cuts):
+                self.known[word.encode()] = packed[4 * i:4 * j]
+        for word, ids in zip(single, self._encode(single)):
+            self.known[word.encode()] = ids.tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         split = [text.lower().split() for text in texts]
+        used = set().union(*split)
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        missing = set().union(*split).difference(self.known)
-        self._learn([word.decode() for word in missing])
+            self.known = {word: self.known[word] for word in used if word in self.known}
+        missing = used.difference(self.known)
+        # A full stop or comma after a letter is a token of its own.
+        closed = [word for word in missing if word[-1:] in (b".", b",") and word[-2:-1].isalpha()]
+        stems = {part for word in closed for part in (word[:-1], word[-1:])}
+        self._learn(list((missing.difference(closed) | stems).difference(self.known)))
+        for word in closed:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
