@@ -29,12 +29,10 @@ RIDE_CSV_FIELDS = [
 _DEC = T.DecimalType(18, 2)
 
 # The JSON ride record: the 18 yellow trip fields, vendor and payment type as text.
-# Times travel as text and are parsed with the exact format afterwards, so a
-# number in a time field is rejected rather than read as epoch seconds.
-RIDE_JSON_WIRE_SCHEMA = T.StructType([
+RIDE_JSON_SCHEMA = T.StructType([
     T.StructField("VendorID", T.StringType()),
-    T.StructField("tpep_pickup_datetime", T.StringType()),
-    T.StructField("tpep_dropoff_datetime", T.StringType()),
+    T.StructField("tpep_pickup_datetime", T.TimestampType()),
+    T.StructField("tpep_dropoff_datetime", T.TimestampType()),
     T.StructField("passenger_count", T.IntegerType()),
     T.StructField("trip_distance", _DEC),
     T.StructField("RatecodeID", T.IntegerType()),
@@ -52,21 +50,16 @@ RIDE_JSON_WIRE_SCHEMA = T.StructType([
     T.StructField("congestion_surcharge", _DEC),
 ])
 
-RIDE_TIME_FIELDS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
-
-# The decoded ride record, times typed.
-RIDE_JSON_SCHEMA = T.StructType([
-    T.StructField(f.name, T.TimestampType() if f.name in RIDE_TIME_FIELDS else f.dataType)
-    for f in RIDE_JSON_WIRE_SCHEMA])
-
-# A pickup event: where and when a ride started (time as text on the wire).
-PICKUP_JSON_WIRE_SCHEMA = T.StructType([
+# A pickup event: where and when a ride started.
+PICKUP_JSON_SCHEMA = T.StructType([
     T.StructField("PULocationID", T.LongType()),
-    T.StructField("tpep_pickup_datetime", T.StringType()),
+    T.StructField("tpep_pickup_datetime", T.TimestampType()),
 ])
 
-JSON_OPTIONS = {"timestampFormat": JSON_TIMESTAMP_FORMAT, "mode": "PERMISSIVE",
-                "timeZone": "UTC"}
+# Kinds of JSON value that a field of each type accepts.
+JSON_KINDS = {"string": "STRING", "timestamp": "STRING", "int": "BIGINT", "bigint": "BIGINT",
+              "decimal(18,2)": "BIGINT|DECIMAL.*|DOUBLE"}
+END_OF_MESSAGE = "end of message"
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -118,20 +111,35 @@ def ride_csv_value(vendor: Column, pickup: Column, dropoff: Column, passengers:
     ])
 
 
-def json_time(text: Column) -> Column:
-    return F.try_to_timestamp(text, F.lit(JSON_TIMESTAMP_FORMAT))
-
+def with_json_object(messages: DataFrame) -> DataFrame:
+    """Add ``json``: the message's value as one JSON object, else null.
 
-def parse_ride_json(text: Column) -> Column:
-    """The ride struct of a JSON message; missing or mistyped fields are null."""
-    wire = F.from_json(text, RIDE_JSON_WIRE_SCHEMA, JSON_OPTIONS)
-    return F.when(wire.isNotNull(), F.struct(*[
-        (json_time(wire[f.name]) if f.name in RIDE_TIME_FIELDS else wire[f.name]).alias(f.name)
-        for f in RIDE_JSON_WIRE_SCHEMA]))
+    Each value is parsed once, as the first item of an array that a marker
+    closes: if anything but one object stands before the marker, the marker is
+    not the second item.  ``explode`` of a single item keeps the parse from
+    being repeated for every field that is read from it.
+    """
+    wrapped = F.concat(F.lit("["), value_text(), F.lit(f', "{END_OF_MESSAGE}"]'))
+    parsed = messages.select("*", F.explode(F.array(F.try_parse_json(wrapped))).alias("_parsed"))
+    first = F.try_variant_get("_parsed", "$[0]", "variant")
+    whole = ((F.try_variant_get("_parsed", "$[1]", "string") == END_OF_MESSAGE)
+             & F.schema_of_variant(first).startswith("OBJECT"))
+    return parsed.select(*messages.columns, F.explode(F.array(F.when(whole, first))).alias("json"))
+
+
+def json_field(name: str, dtype: str) -> Column:
+    """A field of the ``json`` object; null if it is absent or of another type."""
+    path = f"$.{name}"
+    kind = F.schema_of_variant(F.try_variant_get("json", path, "variant"))
+    fits = kind.rlike(f"^({JSON_KINDS[dtype]})$")
+    if dtype == "timestamp":
+        text = F.when(fits, F.try_variant_get("json", path, "string"))
+        return F.try_to_timestamp(text, F.lit(JSON_TIMESTAMP_FORMAT))
+    return F.when(fits, F.try_variant_get("json", path, dtype))
 
 
-def is_json_object(text: Column) -> Column:
-    return F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
+def json_fields(schema: T.StructType) -> list[Column]:
+    return [json_field(f.name, f.dataType.simpleString()).alias(f.name) for f in schema]
 
 
 def decode_ride_json(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -142,20 +150,14 @@ def decode_ride_json(messages: DataFrame, keep_raw: bool = False) -> DataFrame:
     ``key`` as text, message ``timestamp``, every ride field, ``is_valid``
     and, with ``keep_raw``, the raw value text.
     """
-    text = value_text()
-    ride = parse_ride_json(text)
-    valid = (is_json_object(text) & ride.isNotNull()
-             & ride["tpep_pickup_datetime"].isNotNull()
-             & ride["tpep_dropoff_datetime"].isNotNull()
-             & ride["PULocationID"].isNotNull()
-             & ride["DOLocationID"].isNotNull())
-    extra = [text.alias("raw_value")] if keep_raw else []
-    parsed = messages.select(
+    extra = [value_text().alias("raw_value")] if keep_raw else []
+    fields = with_json_object(messages).select(
         *MESSAGE_ID, value_text(F.col("key")).alias("key"), "timestamp",
-        ride.alias("ride"), F.coalesce(valid, F.lit(False)).alias("is_valid"), *extra)
-    return parsed.select(*MESSAGE_ID, "key", "timestamp",
-                         *[F.col("ride")[f.name].alias(f.name) for f in RIDE_JSON_SCHEMA],
-                         "is_valid", *(["raw_value"] if keep_raw else []))
+        *json_fields(RIDE_JSON_SCHEMA), *extra)
+    valid = (F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
+             & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    return fields.select(*MESSAGE_ID, "key", "timestamp", *RIDE_JSON_COLUMNS, valid.alias("is_valid"),
+                         *(["raw_value"] if keep_raw else []))
 
 
 def split_valid_rides(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -185,11 +187,3 @@ def ride_json_value(trips: DataFrame) -> Column:
         fields.append(c.alias(name))
     return F.to_json(F.struct(*fields), {"timestampFormat": JSON_TIMESTAMP_FORMAT,
                                          "ignoreNullFields": "false", "timeZone": "UTC"})
-
-
-def parse_pickup_json(text: Column) -> Column:
-    """Pickup location and time of a pickup message; bad fields are null."""
-    wire = F.from_json(text, PICKUP_JSON_WIRE_SCHEMA, JSON_OPTIONS)
-    return F.when(wire.isNotNull(), F.struct(
-        wire["PULocationID"].alias("PULocationID"),
-        json_time(wire["tpep_pickup_datetime"]).alias("tpep_pickup_datetime")))

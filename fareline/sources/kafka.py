@@ -17,8 +17,7 @@ def reader_options(servers: str, topic: str, start: str = "earliest",
     """Options to subscribe to ``topic`` from the earliest or latest offset."""
     if start not in STARTS:
         raise ValueError(f"start must be one of {sorted(STARTS)}")
-    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start,
-            "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts

@@ -17,17 +17,10 @@ def topic(msgs: DataFrame, name: str) -> DataFrame:
     return msgs.where(F.col("topic") == name)
 
 
-def json_object(text: Column) -> Column:
-    """True when the text is one JSON object (any fields)."""
-    parsed = F.from_json(text, "map<string,string>", {"mode": "PERMISSIVE"})
-    return codecs.is_json_object(text) & F.coalesce(parsed.isNotNull(), F.lit(False))
-
-
 def keyed_json_messages(msgs: DataFrame) -> DataFrame:
-    """Ride JSON messages with a key whose value is a JSON object; key as text."""
-    rides = topic(msgs, RIDES_JSON)
-    return (rides.where(F.col("key").isNotNull() & json_object(codecs.value_text()))
-                 .withColumn("key", F.col("key").cast("string")))
+    """Ride JSON messages with a key whose value is one JSON object; key as text."""
+    rides = codecs.with_json_object(topic(msgs, RIDES_JSON).where(F.col("key").isNotNull()))
+    return rides.where(F.col("json").isNotNull()).drop("json").withColumn("key", F.col("key").cast("string"))
 
 
 def valid_json_rides(msgs: DataFrame) -> DataFrame:
@@ -43,14 +36,11 @@ def csv_rides(msgs: DataFrame) -> DataFrame:
 
 def pickups(msgs: DataFrame) -> DataFrame:
     """Pickup events whose location and time both parse."""
-    p = codecs.parse_pickup_json(codecs.value_text())
-    rows = topic(msgs, PICKUP_LOCATIONS).select("partition", "offset", "timestamp", p.alias("p"))
-    return (rows.where(F.col("p.PULocationID").isNotNull() & F.col("p.tpep_pickup_datetime").isNotNull())
-                .select(F.col("partition").alias("pickup_partition"),
-                        F.col("offset").alias("pickup_offset"),
-                        F.col("timestamp").alias("pickup_ts"),
-                        F.col("p.PULocationID").alias("PULocationID"),
-                        F.col("p.tpep_pickup_datetime").alias("pickupTime")))
+    rows = codecs.with_json_object(topic(msgs, PICKUP_LOCATIONS)).select(
+        F.col("partition").alias("pickup_partition"), F.col("offset").alias("pickup_offset"),
+        F.col("timestamp").alias("pickup_ts"), *codecs.json_fields(codecs.PICKUP_JSON_SCHEMA))
+    return (rows.where(F.col("PULocationID").isNotNull() & F.col("tpep_pickup_datetime").isNotNull())
+                .withColumnRenamed("tpep_pickup_datetime", "pickupTime"))
 
 
 def count_by_key(msgs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from fareline.plans.reports import vector_sum
 from fareline.plans.text import remainder_counts
 from fareline.streaming.rides import route_by_amount
 
+from tests.helpers import plan_of
+
 
 def test_base_id_codes(spark):
     df = spark.createDataFrame([("B0288",), ("B00021",), ("B00001",), ("b00003 ",), ("Bxyz",), (None,)],
@@ -54,8 +57,9 @@ def test_dedupe_keeps_one_whole_row_per_key(spark):
 
 
 def test_largest_record(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (1, "c"), (2, "d"), (1, "e"), (3, "f")], "n int, s string")
-    assert tuple(df.agg(F.max(F.struct("n", "s"))).first()[0]) == (3, "f")
+    """The second field decides between equal first ones; nulls come last."""
+    df = spark.createDataFrame([(9, "k"), (9, "m"), (-4, "z"), (None, "zz"), (9, None)], "n int, s string")
+    assert tuple(df.agg(F.max(F.struct("n", "s"))).first()[0]) == (9, "m")
 
 
 def test_remainder_counts(spark):
@@ -70,8 +74,8 @@ def test_remainder_is_non_negative(spark):
 
 
 def test_vector_sum(spark):
-    df = spark.createDataFrame([([1.0, 2.0, 3.0],)] + [([x, x, x],) for x in (1.0, 2.0, 3.0)], "v array<double>")
-    assert vector_sum(df, "v", 3).first()[0] == [7.0, 8.0, 9.0]
+    df = spark.createDataFrame([([0.5, -8.0],), ([0.25, 8.0],), ([100.0, 0.25],)], "v array<double>")
+    assert vector_sum(df, "v", 2).first()[0] == [100.75, 0.25]
 
 
 def test_rows_at_max_keeps_ties(spark):
@@ -135,46 +139,60 @@ def _messages(spark, rows, topic):
 
 
 def test_csv_codec_round_trip_and_bad_fields(spark):
-    y = spark.createDataFrame(
-        [(1, dt.datetime(2024, 3, 4, 1, 2, 3), dt.datetime(2024, 3, 4, 1, 32, 3), 1.0, 1.5, 2, 9.3),
-         (None, dt.datetime(2024, 3, 4, 1, 2, 3), None, None, 0.0, None, 40.0)],
-        "v long, p timestamp, d timestamp, n double, dist double, pay long, tot double")
+    start, end = dt.datetime(2023, 11, 9, 23, 50, 7), dt.datetime(2023, 11, 10, 0, 4, 59)
+    y = spark.createDataFrame([(6, start, end, 4.0, 12.75, 3, 51.4), (None, start, None, None, 0.0, None, -3.5)],
+                              "v long, p timestamp, d timestamp, n double, dist double, pay long, tot double")
     values = [r[0] for r in y.select(codecs.ride_csv_value(*[F.col(c) for c in y.columns])).collect()]
-    assert values[0] == "1, 2024-03-04 01:02:03, 2024-03-04 01:32:03, 1, 1.5, 2, 9.3"
-    assert values[1] == ", 2024-03-04 01:02:03, , , 0.0, , 40.0"
+    assert values == ["6, 2023-11-09 23:50:07, 2023-11-10 00:04:59, 4, 12.75, 3, 51.4",
+                      ", 2023-11-09 23:50:07, , , 0.0, , -3.5"]
     decoded = codecs.decode_ride_csv(_messages(spark, values + ["x, y", "", None], "rides_csv")).collect()
-    assert tuple(decoded[0])[3:] == (1, dt.datetime(2024, 3, 4, 1, 2, 3), dt.datetime(2024, 3, 4, 1, 32, 3),
-                                     1, 1.5, 2, 9.3)
-    assert tuple(decoded[1])[3:] == (None, dt.datetime(2024, 3, 4, 1, 2, 3), None, None, 0.0, None, 40.0)
+    assert tuple(decoded[0])[3:] == (6, start, end, 4, 12.75, 3, 51.4)
+    assert tuple(decoded[1])[3:] == (None, start, None, None, 0.0, None, -3.5)
     assert all(v is None for v in tuple(decoded[2])[3:])
     assert len(decoded) == 5
 
 
-def test_json_codec_validation(spark):
-    good = ('{"VendorID": "1", "tpep_pickup_datetime": "2024-03-04T00:00:00", '
-            '"tpep_dropoff_datetime": "2024-03-04T00:30:00", "PULocationID": 238, "DOLocationID": 75, '
-            '"passenger_count": "two", "total_amount": 9.3}')
-    bad_type = ('{"tpep_pickup_datetime": 1709510400, "tpep_dropoff_datetime": "2024-03-04T00:30:00", '
-                '"PULocationID": 238, "DOLocationID": 75}')
-    rows = [good, bad_type, '{"VendorID": "1", "tpep_pick', "null", "[1, 2]", "{}"]
-    valid, quarantine = codecs.split_valid_rides(_messages(spark, rows, "rides_json"))
-    v = valid.collect()
-    assert len(v) == 1 and v[0]["passenger_count"] is None and float(v[0]["total_amount"]) == 9.3
-    assert quarantine.count() == 5
+RIDE = {"tpep_pickup_datetime": "2023-11-09T23:50:07", "tpep_dropoff_datetime": "2023-11-10T00:04:59",
+        "PULocationID": 7, "DOLocationID": 9}  # made up for the test
+
+
+def test_only_one_json_object_is_a_ride(spark):
+    ride = json.dumps(RIDE)
+    bad = [f"{ride} tail", f"{ride}{ride}", f"{ride}, {ride}", f"{ride}] [1", ride.replace('"', "'"), f"[{ride}]",
+           ride[:-3], "null", "", "{}", None, ride.replace("7,", "NaN,"),
+           json.dumps(RIDE | {"tpep_pickup_datetime": 1699573807}), json.dumps(RIDE | {"DOLocationID": "9"})]
+    valid, quarantine = codecs.split_valid_rides(_messages(spark, [f"  {ride}\n", *bad], "rides_json"))
+    assert [r["offset"] for r in valid.collect()] == [0]
+    assert sorted(r["raw_value"] or "" for r in quarantine.collect()) == sorted(b or "" for b in bad)
+
+
+def test_mistyped_json_fields_are_null(spark):
+    typed = {"VendorID": "6", "total_amount": 51.4, "extra": 2, "passenger_count": 4, "payment_type": "3"}
+    wrong = {"VendorID": 6, "total_amount": "51.4", "extra": [2], "passenger_count": 4.5, "payment_type": {"a": 1}}
+    rows = [json.dumps(RIDE | fields) for fields in (typed, wrong)]
+    first, second = codecs.split_valid_rides(_messages(spark, rows, "rides_json"))[0].orderBy("offset").collect()
+    assert [str(first[name]) for name in typed] == ["6", "51.40", "2.00", "4", "3"]
+    assert [second[name] for name in typed] == [None] * 5
+
+
+def test_json_is_parsed_once(spark):
+    valid, _ = codecs.split_valid_rides(_messages(spark, [json.dumps(RIDE)], "rides_json"))
+    lines = [line for line in plan_of(valid).splitlines() if "parseJson" in line]
+    assert lines and all(line.count("parseJson") == 1 and "explode(" in line for line in lines)
 
 
 def test_json_publish_round_trip(spark):
     from fareline.schemas import YELLOW
-    row = [2, dt.datetime(2024, 3, 4, 1, 0), dt.datetime(2024, 3, 4, 1, 30), None, 1.5, 1.0, "N",
-           238, 75, 1, 8.0, 0.5, 0.5, 2.0, 0.0, 0.3, 9.3, 2.5]
+    row = [6, dt.datetime(2023, 11, 9, 23, 50), dt.datetime(2023, 11, 10, 0, 4), None, 12.75, 99.0, "Y",
+           7, 9, 3, 40.5, 1.0, 0.25, 6.4, 3.25, 0.0, 51.4, None]
     y = spark.createDataFrame([row], YELLOW)
     msg = y.select(F.lit("rides_json").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
                    F.current_timestamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"),
                    codecs.ride_json_value(y).cast("binary").alias("value"))
     back = codecs.split_valid_rides(msg)[0].first()
-    assert back["VendorID"] == "2" and back["passenger_count"] is None
-    assert back["tpep_pickup_datetime"] == dt.datetime(2024, 3, 4, 1, 0)
-    assert float(back["total_amount"]) == 9.3 and back["payment_type"] == "1"
+    assert back["VendorID"] == "6" and back["passenger_count"] is None and back["RatecodeID"] == 99
+    assert back["tpep_pickup_datetime"] == row[1]
+    assert float(back["total_amount"]) == 51.4 and back["payment_type"] == "3"
 
 
 def test_route_boundary(spark):
@@ -238,14 +256,14 @@ def test_uneven_sliding_windows(spark):
     assert [per_row[base + dt.timedelta(seconds=s)] for s in (0, 1, 2, 3, 5)] == [2, 2, 1, 1, 2]
 
 
-def test_good_customers_known_answer(spark):
+def test_only_orders_of_good_customers_stay(spark):
+    """Customers flagged bad, flagged null or without a flag lose their orders."""
     from fareline import schemas
     from fareline.plans.orders import orders_of_good_traders
-    orders = spark.createDataFrame([("t", i, i, 1, 1.0, "buy") for i in range(10)] + [("t", 10, 11, 1, 1.0, "buy")],
-                                   schemas.TRADE_ORDERS)
-    flags = spark.createDataFrame([(i, i % 2 == 0) for i in range(10)] + [(12, None)], schemas.TRADER_FLAGS)
-    kept = sorted(r["cId"] for r in orders_of_good_traders(orders, flags).collect())
-    assert kept == [0, 2, 4, 6, 8]
+    orders = spark.createDataFrame([("t", 501, 40, 1, 1.0, "buy"), ("t", 502, 41, 1, 1.0, "buy"), ("t", 503, 42, 2, 1.0, "sell"),
+                                    ("t", 504, 43, 1, 1.0, "buy"), ("t", 505, 40, 3, 1.0, "sell")], schemas.TRADE_ORDERS)
+    flags = spark.createDataFrame([(40, True), (41, False), (42, None), (99, True)], schemas.TRADER_FLAGS)
+    assert sorted(r["oId"] for r in orders_of_good_traders(orders, flags).collect()) == [501, 505]
 
 
 def test_command_line_runs_a_job(spark, small_dir, tmp_out):
@@ -257,7 +275,6 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_out):
 
 
 def test_avro_schemas_describe_the_ride_fields():
-    import json
     from fareline.sources import avro
     key = json.loads(avro.RIDE_KEY_SCHEMA)
     value = json.loads(avro.RIDE_VALUE_SCHEMA)

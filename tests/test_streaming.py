@@ -16,15 +16,11 @@ from fareline.streaming.sources import file_stream, message_stream
 T0 = dt.datetime(2024, 3, 4, 12, 0, 0)
 
 
-def ride_json(vendor="1", pickup=T0, dropoff=T0 + dt.timedelta(minutes=30), pu=238, do=75):
-    # A made-up ride for the test: 30 minutes, 1.5 miles, fare 8, total 9.3.
-    return json.dumps({"VendorID": vendor, "tpep_pickup_datetime": pickup.strftime("%Y-%m-%dT%H:%M:%S"),
-                       "tpep_dropoff_datetime": dropoff.strftime("%Y-%m-%dT%H:%M:%S"),
-                       "passenger_count": 1, "trip_distance": 1.5, "RatecodeID": 1,
-                       "store_and_fwd_flag": "N", "PULocationID": pu, "DOLocationID": do,
-                       "payment_type": "2", "fare_amount": 8.0, "extra": 0.5, "mta_tax": 0.5,
-                       "tip_amount": 0.0, "tolls_amount": 0.0, "improvement_surcharge": 0.3,
-                       "total_amount": 9.3, "congestion_surcharge": 0.0})
+def ride_json(vendor="1", pickup=T0, dropoff=T0 + dt.timedelta(minutes=17), pu=11, do=204):
+    """A ride message made up for the test, with the fields that the jobs read."""
+    return json.dumps({"VendorID": vendor, "PULocationID": pu, "DOLocationID": do,
+                       "tpep_pickup_datetime": pickup.isoformat(), "tpep_dropoff_datetime": dropoff.isoformat(),
+                       "total_amount": 61.25})
 
 
 def messages(spark, rows):
@@ -45,7 +41,7 @@ def _changelog_batch(spark, keys):
 
 
 def test_count_changelog_known_answers(spark):
-    assert _changelog_batch(spark, ["75"]) == [("75", 1)]
+    assert _changelog_batch(spark, ["204"]) == [("204", 1)]
     assert _changelog_batch(spark, ["100", "200"]) == [("100", 1), ("200", 1)]
     assert _changelog_batch(spark, ["100", "100"]) == [("100", 1), ("100", 2)]
     # Buckets smaller than a key's run still number across bucket borders.
@@ -65,10 +61,10 @@ def test_count_changelog_stream_continues_across_batches(spark, tmp_out):
 
 
 def _join_inputs(spark, gap_minutes):
-    ride = ("rides_json", 0, 0, T0 + dt.timedelta(minutes=30), "75", ride_json())
-    pickup_time = T0 + dt.timedelta(minutes=30) + dt.timedelta(seconds=gap_minutes * 60)
-    pickup = ("pickup_locations", 0, 0, pickup_time, "75",
-              json.dumps({"PULocationID": 75, "tpep_pickup_datetime": pickup_time.strftime("%Y-%m-%dT%H:%M:%S")}))
+    ride = ("rides_json", 0, 0, T0 + dt.timedelta(minutes=17), "204", ride_json())
+    pickup_time = T0 + dt.timedelta(minutes=17) + dt.timedelta(seconds=gap_minutes * 60)
+    pickup = ("pickup_locations", 0, 0, pickup_time, "204",
+              json.dumps({"PULocationID": 204, "tpep_pickup_datetime": pickup_time.strftime("%Y-%m-%dT%H:%M:%S")}))
     msgs = messages(spark, [ride, pickup])
     return rides.valid_json_rides(msgs), rides.pickups(msgs)
 
@@ -76,7 +72,7 @@ def _join_inputs(spark, gap_minutes):
 def test_match_dropoff_pickup(spark):
     r, p = _join_inputs(spark, 0)
     got = joins.match_batch(r, p).collect()
-    assert len(got) == 1 and got[0]["VendorID"] == "1" and got[0]["PULocationID"] == 75
+    assert len(got) == 1 and got[0]["VendorID"] == "1" and got[0]["PULocationID"] == 204
     kept, _ = _join_inputs(spark, 10 + 59 / 60)
     assert joins.match_batch(kept, _).count() == 1
     dropped, p2 = _join_inputs(spark, 11)
@@ -87,9 +83,9 @@ def test_match_stream_equals_batch(spark, tmp_out):
     rows = []
     for i in range(6):
         t = T0 + dt.timedelta(minutes=7 * i)
-        rows.append(("rides_json", 0, i, t, "75", ride_json(dropoff=t)))
-        rows.append(("pickup_locations", 1, i, t + dt.timedelta(minutes=3), "75",
-                     json.dumps({"PULocationID": 75, "tpep_pickup_datetime": (t + dt.timedelta(minutes=3)).strftime("%Y-%m-%dT%H:%M:%S")})))
+        rows.append(("rides_json", 0, i, t, "204", ride_json(dropoff=t)))
+        rows.append(("pickup_locations", 1, i, t + dt.timedelta(minutes=3), "204",
+                     json.dumps({"PULocationID": 204, "tpep_pickup_datetime": (t + dt.timedelta(minutes=3)).strftime("%Y-%m-%dT%H:%M:%S")})))
     msgs = messages(spark, rows)
     land(msgs, f"{tmp_out}/in", "a")
     stream = message_stream(spark, f"{tmp_out}/in/*/*.parquet")
