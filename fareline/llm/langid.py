@@ -28,9 +28,13 @@ SYMBOL_BITS = 12
 MASK = (1 << SYMBOL_BITS) - 1
 DISCOUNT = 0.75
 UNKNOWN = "und"
-# Bounds of the training sample, per language.
-SAMPLE_DOCS = 3000
+# Bounds of the training sample, per language.  Up to 1,000 rows Spark cuts each
+# language to its first ones within every task, before they are brought together.
+SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 2_000_000
+# Bits per character by which a text may fit worse than every held-back one.
+# Unusual but clean texts exceed them by under one bit, gibberish by many.
+MARGIN = 2.0
 BLOCK = 1 << 20
 
 
@@ -188,7 +192,7 @@ def train(languages: list[str], texts: list[list[str]]) -> LanguageModels:
                             np.full(len(languages), np.inf))
     for k, own in enumerate(texts):
         entropy, letters = models.entropies(pa.array(own[::10]))
-        models.limits[k] = (entropy[:, k] - slack(letters)).max() + 0.5
+        models.limits[k] = (entropy[:, k] - slack(letters)).max() + MARGIN
     return models
 
 
