@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,16 @@ TIP_FEATURES_SQL = """SELECT TRY_CAST(passenger_count AS BIGINT) AS passenger_co
 FROM yellow_trips WHERE fare_amount IS NOT NULL AND fare_amount <> 0"""
 
 
-def fit_saved_model(spark: SparkSession, data_dir: str):
-    """Train on the feature table's training split and save the model.
+def saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None):
+    """The model saved at ``model_path``; without a path, train one and save it.
 
-    Returns the features, both splits, the fitted model and where it was saved.
+    Training uses the feature table's training split.  Returns the features,
+    both splits, the model and where it is saved.
     """
     features = build_features(spark, data_dir)
     train, evaluation = tips.split(features)
+    if model_path:
+        return features, train, evaluation, PipelineModel.load(model_path), model_path
     model = tips.fit(train)
     path = run_dir(spark, "tip_model")
     model.write().save(path)
@@ -43,7 +47,7 @@ def fit_saved_model(spark: SparkSession, data_dir: str):
 
 def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tip regression with a held-out split; report split sizes and eval metrics."""
-    features, _, evaluation, model, _ = fit_saved_model(spark, data_dir)
+    features, _, evaluation, model, _ = saved_model(spark, data_dir)
     flag = tips.is_eval()
     sizes = tips.labelled(features).agg(F.count_if(~flag).alias("train_rows"),
                                         F.count_if(flag).alias("eval_rows"))
@@ -99,21 +103,24 @@ TIP_FEATURE_INFO_SQL = f"""WITH f AS ({TIP_FEATURES_SQL}), t AS (SELECT * FROM f
   count(*) FILTER (WHERE {c} IS NULL) FROM t""" for c in tips.CATEGORICAL])
 
 
-def evaluate_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAE, MSE and R^2 of the trained model over all labelled feature rows."""
-    features, _, _, model, _ = fit_saved_model(spark, data_dir)
+def evaluate_tip_model(spark: SparkSession, data_dir: str,
+                       model_path: str | None = None) -> DataFrame:
+    """MAE, MSE and R^2 of the saved (or newly trained) model over all labelled feature rows."""
+    features, _, _, model, _ = saved_model(spark, data_dir, model_path)
     return tips.regression_metrics(tips.predict(model, tips.labelled(features)))
 
 
-def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled feature row with the trained model's predicted tip."""
-    features, _, _, model, _ = fit_saved_model(spark, data_dir)
+def predict_tips(spark: SparkSession, data_dir: str,
+                 model_path: str | None = None) -> DataFrame:
+    """Every labelled feature row with the saved (or newly trained) model's predicted tip."""
+    features, _, _, model, _ = saved_model(spark, data_dir, model_path)
     return tips.predict(model, tips.labelled(features))
 
 
-def explain_tip_predictions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def explain_tip_predictions(spark: SparkSession, data_dir: str, k: int = 3,
+                            model_path: str | None = None) -> DataFrame:
     """Predictions with each row's three most influential features."""
-    features, train, _, model, _ = fit_saved_model(spark, data_dir)
+    features, train, _, model, _ = saved_model(spark, data_dir, model_path)
     return tips.explain(model, train, tips.labelled(features), k)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -32,13 +33,23 @@ def _net_positions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame({"cId": [key[0]], "net": [net]})
 
 
+def _sums_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = pa.Table.from_batches([batch]).group_by("cId").aggregate([("signed_qty", "sum")])
+        yield from sums.select(["cId", "signed_qty_sum"]).rename_columns(
+            ["cId", "signed_qty"]).to_batches()
+
+
 def net_positions(signed: DataFrame) -> DataFrame:
     """Running net quantity per customer; a customer's state is dropped at zero.
 
     Emits the customer's net after every micro-batch that touches it (zero
-    when the position closed), for an ``update``-mode changelog.
+    when the position closed), for an ``update``-mode changelog.  Orders are
+    summed per customer before the shuffle, so a customer with most of the
+    orders sends one row per Arrow batch to the task that holds the state.
     """
-    return signed.select("cId", "signed_qty").groupBy("cId").applyInPandasWithState(
+    orders = signed.select(F.col("cId").cast("long"), F.col("signed_qty").cast("long"))
+    return orders.mapInArrow(_sums_per_batch, "cId long, signed_qty long").groupBy("cId").applyInPandasWithState(
         _net_positions, NET_OUTPUT, NET_STATE, "update", GroupStateTimeout.NoTimeout)
 
 

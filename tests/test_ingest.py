@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareline import schemas
 from fareline.jobs import ingest as jobs
 from fareline.plans import ingest
-from fareline.sources import files, layout
+from fareline.sources import database, files, layout
 from fareline.sources.tables import read_table
 
 
@@ -113,3 +114,19 @@ def test_topic_options():
     assert kafka.writer_options("broker:9092", "out")["topic"] == "out"
     with pytest.raises(ValueError):
         kafka.reader_options("broker:9092", "t", "middle")
+
+
+def test_database_table_is_read_back_in_parts(spark, odd_dir):
+    trips = read_table(spark, odd_dir, "yellow_trips")
+    back = jobs.ingest_nonzero_passenger_trips(spark, odd_dir)
+    parts = back.groupBy(F.spark_partition_id()).count().count()
+    assert parts > 1
+    assert _same_rows(back.select(*trips.columns), ingest.drop_zero_passengers(trips))
+
+
+def test_time_ranges_cover_missing_times_and_empty_tables(spark):
+    rows = spark.createDataFrame([(None,), (None,)], "t timestamp")
+    assert database.time_ranges(rows, "t") == ["1 = 1"]
+    one = spark.sql("SELECT timestamp'2020-01-01' AS t")
+    assert database.time_ranges(one, "t") == [
+        "\"t\" < {ts '2020-01-01 00:00:00'} OR \"t\" IS NULL", "\"t\" >= {ts '2020-01-01 00:00:00'}"]

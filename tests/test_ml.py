@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from fareline.jobs import tips as jobs
 from fareline.ml import tips
 from fareline.sources.tables import read_table
 
@@ -73,3 +74,15 @@ def test_saved_model_scores_json_requests(spark, small_dir, tmp_out):
     direct = tips.predict(model, rows).drop("tip_amount")
     assert scored.count() == 20
     assert scored.exceptAll(direct).count() == 0
+
+
+def test_jobs_reuse_a_saved_model(spark, small_dir, monkeypatch):
+    *_, path = jobs.saved_model(spark, small_dir)
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(tips, "fit", no_training)
+    assert jobs.evaluate_tip_model(spark, small_dir, path).count() == 1
+    assert jobs.predict_tips(spark, small_dir, path).count() > 0
+    assert jobs.explain_tip_predictions(spark, small_dir, model_path=path).count() > 0

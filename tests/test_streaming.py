@@ -112,6 +112,20 @@ def test_net_positions_evict_at_zero(spark, tmp_out):
     assert spark.read.format("statestore").load(f"{tmp_out}/ck").count() == 1
 
 
+def test_net_positions_with_one_busy_customer(spark, tmp_out):
+    orders = spark.range(30_000).selectExpr(
+        "'t' AS timestamp_text", "id AS oId", "IF(id % 10 = 0, id % 70, 7) AS cId", "id % 9 AS qty",
+        "1.0D AS price", "IF(id % 3 = 0, 'sell', 'buy') AS side")
+    typed = orders.select(*[F.col(c).cast(f.dataType).alias(f.name)
+                            for c, f in zip(orders.columns, schemas.TRADE_ORDERS)])
+    land(typed, f"{tmp_out}/in", "a")
+    stream = signed_quantity(file_stream(spark, f"{tmp_out}/in/*/*.parquet", schemas.TRADE_ORDERS))
+    sinks.run_changelog(state.net_positions(stream), f"{tmp_out}/out", f"{tmp_out}/ck")
+    live = state.live_positions(sinks.latest(spark, f"{tmp_out}/out", ["cId"])).select("cId", "net")
+    want = state.net_positions_batch(signed_quantity(typed)).select("cId", "net")
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_running_counts_survive_restart(spark, tmp_out):
     def msgs(offsets, vendor):
         return messages(spark, [("rides_json", 0, o, T0, "1", ride_json(vendor=vendor)) for o in offsets])
