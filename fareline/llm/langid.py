@@ -28,8 +28,7 @@ SYMBOL_BITS = 12
 MASK = (1 << SYMBOL_BITS) - 1
 DISCOUNT = 0.75
 UNKNOWN = "und"
-# Bounds of the training sample, per language.  Up to 1,000 rows Spark cuts each
-# language to its first ones within every task, before they are brought together.
+# Bounds of the training sample, per language.
 SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 2_000_000
 # Bits per character by which a text may fit worse than every held-back one.
@@ -204,6 +203,15 @@ def training_sample(docs: DataFrame, usable: Column) -> tuple[list[str], list[li
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select(
         "lang", F.length("text").alias("size"), F.xxhash64("doc_id", "text").alias("pick"))
+    # The lowest hashes hold the sample: about twice its size passes, however
+    # many texts a language has, so ranking them is a small task.
+    shares = {lang: min(1.0, 2 * SAMPLE_DOCS / texts) for lang, texts in labelled.groupBy(
+        "lang").agg(F.approx_count_distinct("pick")).collect()}
+    if not shares:
+        return [], []
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    labelled = labelled.where(F.col("pick") / 2.0 ** 64 + 0.5 <= share).groupBy(
+        "lang", "pick").agg(F.min("size").alias("size"))
     order = Window.partitionBy("lang").orderBy("pick")
     few = labelled.withColumn("rank", F.row_number().over(order)).where(
         F.col("rank") <= SAMPLE_DOCS)
@@ -226,8 +234,8 @@ def identify_languages(docs: DataFrame, usable: Column | None = None,
 
     ``usable`` says which rows may serve for training (default: all); rows need
     a text and a ``lang`` for that.  Returns the input columns (with the text
-    only if ``keep_text`` is set), less any that clash, with ``lang_pred``, ``score`` (confidence, 0 to
-    1), ``entropy`` (bits per character) and ``rejected``.  A text that is null
+    only if ``keep_text`` is set), less any that clash, with ``lang_pred``,
+    ``score`` (confidence, 0 to 1), ``entropy`` (bits per character) and ``rejected``.  A text that is null
     or has no letter gets ``und``, score 0, and is rejected; so is every text if
     no row can serve for training.
     """

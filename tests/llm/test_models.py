@@ -102,3 +102,14 @@ def test_word_keys_do_not_depend_on_place():
     one, two = words.keys[0], words.keys[1]
     assert words.keys[[2, 3, 5, 6]].tolist() == [two, one, one, one] and words.keys[7] != one
     assert WordHasher()(*utf8(texts.slice(3, 1))).keys.tolist() == [two, one]
+
+
+def test_language_sample_is_bounded_and_skips_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(langid, "SAMPLE_DOCS", 100)
+    rows = spark.range(3000).selectExpr("id AS doc_id", "'en' AS lang", "concat('text ', id) AS text")
+    hot = spark.range(2000).selectExpr("7L AS doc_id", "'de' AS lang", "'ein Satz' AS text")
+    languages, texts = langid.training_sample(rows.unionByName(hot), F.lit(True))
+    assert languages == ["de", "en"]
+    assert texts[0] == ["ein Satz"]
+    assert len(texts[1]) == len(set(texts[1])) == 100
+    assert langid.training_sample(rows.limit(0), F.lit(True)) == ([], [])
