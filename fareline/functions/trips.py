@@ -115,8 +115,3 @@ def base_id(base_num: Column) -> Column:
     digits = F.when(n >= 0, F.format_string("%03x", n)).otherwise(
         F.concat(F.lit("-"), F.format_string("%02x", -n)))
     return F.when(n.isNotNull(), F.concat(prefix, digits))
-
-
-def modulo_bucket(value: Column, n: int) -> Column:
-    """Non-negative remainder of ``value`` by ``n``."""
-    return F.pmod(value, F.lit(n))

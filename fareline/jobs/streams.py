@@ -66,11 +66,6 @@ def decode_ride_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select(*codecs.MESSAGE_ID, *codecs.RIDE_JSON_COLUMNS)
 
 
-def ride_json_quarantine(spark: SparkSession, decoded_path: str) -> DataFrame:
-    """The invalid messages of a decode run, with their raw value."""
-    return spark.read.parquet(f"{decoded_path}/is_valid=false").select(*codecs.MESSAGE_ID, "raw_value")
-
-
 DECODE_RIDE_JSON_SQL = f"""SELECT topic, "partition", "offset", VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
   passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type,
   fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge

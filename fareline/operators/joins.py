@@ -27,17 +27,6 @@ def maybe_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
 
 
-def join_lookup(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a large table to a small lookup, broadcasting the lookup if small."""
-    return fact.join(maybe_broadcast(dim, max_rows), on, how)
-
-
-def prefixed(dim: DataFrame, prefix: str, columns: dict[str, str]) -> DataFrame:
-    """A copy of ``dim`` with selected columns renamed ``{prefix}{new}``."""
-    return dim.select(*[F.col(src).alias(f"{prefix}{dst}") for src, dst in columns.items()])
-
-
 def join_roles(fact: DataFrame, dim: DataFrame, key: str, roles: dict[str, str],
                attributes: dict[str, str], how: str = "inner",
                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
