@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever shipped whole to every task.
+# Largest lookup that is ever shipped whole to every task.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 100_000_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows, and ``max_bytes`` written as JSON.
 
     Reads no more than ``max_rows + 1`` rows, so the check stays cheap even
     when the answer is no.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def maybe_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -100,6 +100,7 @@ def test_cogroup_keeps_null_values_and_empty_sides(spark):
 def test_size_check(spark):
     assert has_at_most(spark.range(10), 10)
     assert not has_at_most(spark.range(11), 10)
+    assert not has_at_most(spark.range(10).selectExpr("repeat('x', 1000) AS wide"), 10, max_bytes=5000)
 
 
 def test_tokenizers(spark):
