@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from fareline.jobs import events, fhv, ingest, quality, reports, streams, tips, warehouse
+from fareline.jobs import dashboards, events, fhv, ingest, quality, reports, streams, tips, warehouse
 
-JOB_MODULES = [warehouse, reports, fhv, quality, events, streams, ingest, tips]
+JOB_MODULES = [warehouse, reports, fhv, quality, events, streams, ingest, tips, dashboards]
 
 
 def available_jobs() -> dict:

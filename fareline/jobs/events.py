@@ -9,6 +9,7 @@ from fareline.functions.logs import parse_access_logs as parse_logs
 from fareline.functions.text import hashtags
 from fareline.jobs.sql_text import (ACCESS_LOG_SQL, normalized_words_sql, split_words_sql,
                                     window_sql)
+from fareline.operators.graph import link_rank
 from fareline.operators.joins import maybe_broadcast
 from fareline.operators.ranking import top_k_per_group
 from fareline.plans import logs, orders, text
@@ -126,6 +127,26 @@ TRAFFIC_BY_IP_SQL = f"""SELECT ip, count(*) AS requests, CAST(coalesce(sum(conte
 FROM {ACCESS_LOG_SQL} GROUP BY 1"""
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each client address's requests grouped into visits."""
+    return logs.visitor_sessions(parse_logs(_t(spark, data_dir, "log_lines")), gap_minutes)
+
+
+VISITOR_SESSIONS_SQL = f"""WITH l AS (
+  SELECT *, coalesce(epoch(date_time) - epoch(lag(date_time) OVER w) >= 1800, true) AS starts
+  FROM {ACCESS_LOG_SQL} WHERE date_time IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY date_time, line_id)),
+v AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY ip ORDER BY date_time, line_id ROWS UNBOUNDED PRECEDING) AS visit FROM l)
+SELECT ip, min(date_time) AS session_start, max(date_time) AS session_end, count(*) AS requests,
+  count(DISTINCT endpoint) AS pages, CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes
+FROM v GROUP BY ip, visit"""
+
+
+def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every user, from who retweets, mentions and answers whom."""
+    ranks = link_rank(spark, _t(spark, data_dir, "interactions"), "userA", "userB")
+    return ranks.withColumnRenamed("node", "user_id")
+
+
 def sliding_log_count(spark: SparkSession, data_dir: str, size: str = "6 seconds",
                       slide: str = "4 seconds") -> DataFrame:
     """Access-log lines per sliding window of receipt time."""
