@@ -25,8 +25,8 @@ from fareline.plans.orders import signed_quantity
 from fareline.session import run_dir
 from fareline.sources.tables import read_table, read_table_stream, table_path
 from fareline.streaming import joins, rides, sinks, state
-from fareline.streaming.batches import (LogSummaries, MessageSummaries, RefreshedLookupJoin,
-                                        UnionStatic)
+from fareline.streaming.batches import (AddressTraffic, LocationFlows, LogSummaries, MessageSummaries,
+                                        RefreshedLookupJoin, UnionStatic)
 from fareline.streaming.sources import message_stream
 from fareline.streaming.windows import flatten_window
 
@@ -376,6 +376,53 @@ def archive_rides(spark: SparkSession, source: str, out: str, checkpoint: str,
     return spark.read.parquet(out)
 
 
+def flow_balance(spark: SparkSession, msgs: DataFrame, out: str, checkpoint: str,
+                 size: str = "15 minutes") -> DataFrame:
+    """Vehicles gained or lost per location and window over a stream of ride messages.
+
+    Only the digests of recent rides are kept as state, to count redelivered
+    rides once.  Each batch stores its own counts, which are summed here; a
+    batch run again after a failure replaces them.
+    """
+    _run_batches(rides.unique_rides(msgs), LocationFlows(out, size), checkpoint)
+    totals = spark.read.parquet(out).groupBy("window_start", "window_end", "locationid").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    return totals.withColumn("net", F.col("arrivals") - F.col("departures"))
+
+
+def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming vehicles each location gains or loses per quarter hour."""
+    out, ck = _dirs(spark, "zone_flow_balance")
+    return flow_balance(spark, read_table_stream(spark, data_dir, "ride_messages"), out, ck)
+
+
+ZONE_FLOW_BALANCE_SQL = f"""WITH r AS (
+  SELECT DISTINCT m.key, m.value, v.PULocationID, v.DOLocationID, v.tpep_pickup_datetime, v.tpep_dropoff_datetime
+  FROM {VALID_RIDES_SQL} v JOIN (SELECT DISTINCT topic, "partition", "offset", key, value FROM ride_messages) m
+    ON m.topic = v.topic AND m."partition" = v."partition" AND m."offset" = v."offset"),
+e AS (SELECT PULocationID AS locationid, tpep_pickup_datetime AS moment, 1 AS d, 0 AS a FROM r
+      UNION ALL SELECT DOLocationID, tpep_dropoff_datetime, 0, 1 FROM r)
+SELECT time_bucket(INTERVAL 15 MINUTE, moment, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+  time_bucket(INTERVAL 15 MINUTE, moment, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 15 MINUTE AS window_end,
+  locationid, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+  CAST(sum(a) - sum(d) AS BIGINT) AS net
+FROM e GROUP BY 1, 2, 3"""
+
+
+def monitor_access_logs(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """Running count per response code over log files landing in ``source``.
+
+    Each call reads the files that arrived since the last one.  Beside the
+    counts it stores each batch's traffic per address (``addresses``) and
+    requests per address and window (``windows``), whose rows add up.
+    """
+    lines = parse_logs(spark.readStream.text(source), keep=())
+    by_code = lines.groupBy("response_code").agg(F.count(F.lit(1)).alias("requests"))
+    sinks.run_changelog(by_code, f"{out}/codes", f"{checkpoint}/codes")
+    _run_batches(lines, AddressTraffic(out), f"{checkpoint}/traffic")
+    return sinks.latest(spark, f"{out}/codes", ["response_code"])
+
+
 # The streamed ranking equals the batch one.
 TRENDING_TAGS_STREAM_SQL = TRENDING_TAGS_SQL
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Stands for a null where an empty text is a value of its own.
+NO_TEXT = "\u0000"
 
 
 class SchemaMismatch(ValueError):
@@ -52,7 +54,8 @@ def write_csv(df: DataFrame, path: str, compression: str | None = "gzip",
               timestamp_format: str = CSV_TIMESTAMP_FORMAT, mode: str = "errorifexists") -> None:
     """Headed CSV with empty fields for nulls."""
     writer = (df.write.mode(mode).option("header", "true")
-                .option("timestampFormat", timestamp_format).option("nullValue", ""))
+                .option("timestampFormat", timestamp_format).option("nullValue", "")
+                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -72,13 +75,12 @@ def rewrite_files(df: DataFrame, path: str, n: int, mode: str = "errorifexists")
     df.repartition(n).write.mode(mode).parquet(path)
 
 
-def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:
-    """A small lookup CSV read as text, then cast per ``column_types``.
+def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A small lookup CSV read with declared types, its text exactly as written.
 
-    Only empty fields are nulls, so codes such as ``NA`` and ``N/A`` stay
-    strings.
+    Codes such as ``NA`` and ``N/A`` stay text, and so does a quoted empty
+    field; only a field with nothing in it, not even quotes, is null.
     """
-    raw = spark.read.option("header", "true").option("nullValue", "").csv(path)
-    types = column_types or {}
-    return raw.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
-                        for c in raw.columns])
+    return (spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
+                 .option("escape", '"').option("nullValue", NO_TEXT).option("mode", "FAILFAST")
+                 .csv(path))

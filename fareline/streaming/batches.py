@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from fareline.functions.logs import parse_access_logs
 from fareline.operators.joins import maybe_broadcast
 from fareline.operators.ranking import top_k_per_group
+from fareline.plans.logs import traffic_by_ip
+from fareline.streaming.rides import location_flows
+from fareline.streaming.windows import flatten_window
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -86,3 +89,34 @@ class LogSummaries:
             F.coalesce(F.sum("content_size"), F.lit(0)).alias("bytes"),
             F.max("content_size").alias("largest_response"))
         _write(summary, self.out, batch_id)
+
+
+class AddressTraffic:
+    """Per batch of parsed log lines: traffic per address, and requests per address and window.
+
+    The batches' rows add up to the totals, so no state is kept.  The windows,
+    by the time written in the line, are stored as text files.
+    """
+
+    def __init__(self, out: str, size: str = "6 seconds", slide: str = "4 seconds"):
+        self.out = out
+        self.size = size
+        self.slide = slide
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        _write(traffic_by_ip(batch), f"{self.out}/addresses", batch_id)
+        timed = batch.where(F.col("date_time").isNotNull())
+        counts = timed.groupBy(F.window("date_time", self.size, self.slide).alias("window"), "ip").agg(
+            F.count(F.lit(1)).alias("requests"))
+        flatten_window(counts).write.mode("overwrite").json(f"{self.out}/windows/batch_id={batch_id}")
+
+
+class LocationFlows:
+    """Per batch of rides: departures and arrivals per location and window, which add up over batches."""
+
+    def __init__(self, out: str, size: str):
+        self.out = out
+        self.size = size
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        _write(location_flows(batch, self.size), self.out, batch_id)

@@ -106,3 +106,26 @@ def delivery_rows(rides: DataFrame) -> DataFrame:
     """The columns handed to external sinks for each accepted ride."""
     return rides.select(*codecs.MESSAGE_ID, "VendorID", "tpep_pickup_datetime",
                         "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount")
+
+
+def unique_rides(msgs: DataFrame, redelivery: str = "1 day") -> DataFrame:
+    """Valid JSON rides, of which copies with equal key and value count once.
+
+    A ride is remembered, by a digest of its value, for ``redelivery`` of
+    message time; then its state expires.
+    """
+    decoded = codecs.decode_ride_json(topic(msgs, RIDES_JSON), keep_raw=True).where("is_valid")
+    marked = decoded.select("key", F.sha2("raw_value", 256).alias("digest"), "timestamp", "PULocationID",
+                            "DOLocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    return marked.withWatermark("timestamp", redelivery).dropDuplicatesWithinWatermark(["key", "digest"])
+
+
+def location_flows(rides: DataFrame, size: str) -> DataFrame:
+    """Departures and arrivals per location and window of the time they happened."""
+    ends = rides.select(F.inline(F.array(
+        F.struct(F.col("PULocationID").alias("locationid"), F.col("tpep_pickup_datetime").alias("at"),
+                 F.lit(1).alias("out"), F.lit(0).alias("in")),
+        F.struct(F.col("DOLocationID").alias("locationid"), F.col("tpep_dropoff_datetime").alias("at"),
+                 F.lit(0).alias("out"), F.lit(1).alias("in")))))
+    return flatten_window(ends.groupBy(F.window("at", size).alias("window"), "locationid").agg(
+        F.sum("out").alias("departures"), F.sum("in").alias("arrivals")))

@@ -135,7 +135,7 @@ def test_time_ranges_cover_missing_times_and_empty_tables(spark):
 def test_seed_and_text_files(spark, tmp_out):
     zones = spark.createDataFrame([(1, "N/A", None), (2, "Harbour, North", "EWR")], "id int, zone string, code string")
     files.write_csv(zones.coalesce(1), f"{tmp_out}/seed", compression=None)
-    seed = files.load_seed(spark, f"{tmp_out}/seed", {"id": "int"})
+    seed = files.load_seed(spark, f"{tmp_out}/seed", zones.schema)
     assert seed.dtypes == zones.dtypes and _same_rows(seed, zones)
     lines = sorted(r.value for r in files.read_text(spark, f"{tmp_out}/seed").collect())
     assert lines == ["1,N/A,", '2,"Harbour, North",EWR', "id,zone,code"]
