@@ -16,30 +16,33 @@ ACCESS_LOG_FIELDS = ["ip", "client_identd", "user_id", "date_time", "method",
                      "endpoint", "protocol", "response_code", "content_size"]
 
 
-def _group(line: Column, i: int) -> Column:
-    return F.regexp_extract(line, ACCESS_LOG_PATTERN, i)
-
-
 def parse_access_logs(lines: DataFrame, text_col: str = "value",
                       keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Nine typed fields per parseable line; other lines are dropped.
 
     Trailing white space is removed first.  ``content_size`` is null for
     ``-``.  Columns named in ``keep`` are carried through in front.
+
+    The pattern is matched once per line.  A line that fits it has single
+    spaces between its parts and none within them, so a split gives the fields.
     """
     line = F.regexp_replace(F.col(text_col), r"\s+$", "")
-    matched = lines.select(*keep, line.alias("_line")).where(
-        F.col("_line").rlike(ACCESS_LOG_PATTERN))
-    ln = F.col("_line")
+    matched = lines.select(*keep, line.alias("_line")).where(F.col("_line").rlike(ACCESS_LOG_PATTERN))
+    parts = F.split("_line", " ")
+
+    def inner(part: Column, before: int, after: int) -> Column:
+        return F.substring(part, F.lit(before + 1), F.length(part) - (before + after))
+
+    moment = F.concat_ws(" ", inner(parts[3], 1, 0), inner(parts[4], 0, 1))
     return matched.select(
         *keep,
-        _group(ln, 1).alias("ip"),
-        _group(ln, 2).alias("client_identd"),
-        _group(ln, 3).alias("user_id"),
-        F.try_to_timestamp(_group(ln, 4), F.lit(ACCESS_LOG_TIME_FORMAT)).alias("date_time"),
-        _group(ln, 5).alias("method"),
-        _group(ln, 6).alias("endpoint"),
-        _group(ln, 7).alias("protocol"),
-        _group(ln, 8).cast("int").alias("response_code"),
-        _group(ln, 9).try_cast("bigint").alias("content_size"),
+        parts[0].alias("ip"),
+        parts[1].alias("client_identd"),
+        parts[2].alias("user_id"),
+        F.try_to_timestamp(moment, F.lit(ACCESS_LOG_TIME_FORMAT)).alias("date_time"),
+        inner(parts[5], 1, 0).alias("method"),
+        parts[6].alias("endpoint"),
+        inner(parts[7], 0, 1).alias("protocol"),
+        parts[8].cast("int").alias("response_code"),
+        parts[9].try_cast("bigint").alias("content_size"),
     )

@@ -23,11 +23,11 @@ from fareline.operators.ranking import top_k_per_group
 from fareline.operators.sql import sql_over
 from fareline.plans.orders import signed_quantity
 from fareline.session import run_dir
-from fareline.sources.tables import read_table, read_table_stream, table_path
+from fareline.sources.tables import read_table, read_table_stream, stream_path, table_path
 from fareline.streaming import joins, rides, sinks, state
 from fareline.streaming.batches import (AddressTraffic, LocationFlows, LogSummaries, MessageSummaries,
                                         RefreshedLookupJoin, UnionStatic)
-from fareline.streaming.sources import message_stream
+from fareline.streaming.sources import file_stream, message_stream
 from fareline.streaming.windows import flatten_window
 
 
@@ -149,10 +149,7 @@ def tumbling_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming rides per vendor per one-minute window, state kept one hour."""
     out, ck = _dirs(spark, "tumbling_vendor_counts")
     valid = rides.valid_json_rides(read_table_stream(spark, data_dir, "ride_messages"))
-    counts = (valid.withWatermark("timestamp", "1 hour")
-                   .groupBy(F.window("timestamp", "1 minute").alias("window"), "VendorID")
-                   .agg(F.count(F.lit(1)).alias("count")))
-    sinks.run_append(flatten_window(counts), out, ck)
+    sinks.run_append(rides.tumbling_vendor_counts(valid), out, ck)
     return sinks.final_windows(spark, out, ck, ["VendorID"], "count")
 
 
@@ -285,13 +282,12 @@ SELECT window_start, window_end, word, count(*) AS count
 FROM {window_sql('w', 'posted_at', 50, 30)} GROUP BY 1, 2, 3"""
 
 
-def approx_active_users_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.005,
+def approx_active_users_per_hour(spark: SparkSession, data_dir: str, log_registers: int = 14,
                                  lateness: str | None = None) -> DataFrame:
-    """Streaming approximate distinct active users per hour (HyperLogLog++ sketch).
+    """Streaming approximate distinct active users per hour (HyperLogLog sketch).
 
-    ``rsd`` 0.005 gives 2^16 registers (about 50 KB of state per open hour),
-    enough that small hours are counted exactly and large ones within a
-    fraction of a percent.  With ``lateness`` (for example ``"2 hours"``) the
+    2^14 registers keep busy hours within about 1% of the exact count.  A
+    sketch starts as a short list of hashes, so quiet hours take little state.  With ``lateness`` (for example ``"2 hours"``) the
     state of hours older than that behind the newest event is dropped;
     without it every hour stays updatable and every row counts.
     """
@@ -300,7 +296,7 @@ def approx_active_users_per_hour(spark: SparkSession, data_dir: str, rsd: float
     if lateness:
         inter = inter.withWatermark("timestamp", lateness)
     counts = inter.groupBy(F.window("timestamp", "1 hour").alias("window")).agg(
-        F.approx_count_distinct("userA", rsd).alias("active_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("userA", log_registers)).alias("active_users"))
     sinks.run_changelog(flatten_window(counts), out, ck)
     return sinks.latest(spark, out, ["window_start", "window_end"])
 
@@ -314,13 +310,18 @@ def _run_batches(stream: DataFrame, handler, checkpoint: str):
     return query
 
 
+def join_current_flags(spark: SparkSession, orders: str, flags: str, out: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Orders from files landing in ``orders``, each batch joined to the flag file as it then is."""
+    stream = file_stream(spark, orders, schemas.TRADE_ORDERS, max_files_per_trigger=max_files_per_trigger)
+    _run_batches(stream, RefreshedLookupJoin(flags, schemas.TRADER_FLAGS, out), checkpoint)
+    return spark.read.parquet(out)
+
+
 def stream_join_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed orders joined, batch by batch, to the current trader-flag file."""
-    out, ck = _dirs(spark, "orders_with_flags")
-    orders = read_table_stream(spark, data_dir, "trade_orders")
-    _run_batches(orders, RefreshedLookupJoin(table_path(data_dir, "trader_flags"),
-                                             schemas.TRADER_FLAGS, out), ck)
-    return spark.read.parquet(out)
+    return join_current_flags(spark, stream_path(data_dir, "trade_orders"), table_path(data_dir, "trader_flags"),
+                              *_dirs(spark, "orders_with_flags"))
 
 
 def stream_union_static(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,14 +339,26 @@ def stream_union_static(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def summarize_batches(spark: SparkSession, messages: str, lines: str, out: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Summaries of every micro-batch of ride messages and of access-log lines.
+
+    ``summary`` says which of the two a row is about; the columns of the other are null.
+    """
+    feeds = {"messages": (messages, schemas.RIDE_MESSAGES, MessageSummaries),
+             "log_lines": (lines, schemas.LOG_LINES, LogSummaries)}
+    stored = []
+    for name, (source, schema, handler) in feeds.items():
+        stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
+        _run_batches(stream, handler(f"{out}/{name}"), f"{out}/{name}_checkpoint")
+        stored.append(spark.read.parquet(f"{out}/{name}").withColumn("summary", F.lit(name)))
+    return stored[0].unionByName(stored[1], allowMissingColumns=True)
+
+
 def per_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch message counts, newest times and top keys (and log traffic)."""
-    base = run_dir(spark, "per_batch_summaries")
-    _run_batches(read_table_stream(spark, data_dir, "ride_messages"),
-                 MessageSummaries(f"{base}/messages"), f"{base}/messages_checkpoint")
-    _run_batches(read_table_stream(spark, data_dir, "log_lines"),
-                 LogSummaries(f"{base}/logs"), f"{base}/logs_checkpoint")
-    return spark.read.parquet(f"{base}/messages")
+    """Per micro-batch message counts, newest times and top keys, and log traffic per address."""
+    return summarize_batches(spark, stream_path(data_dir, "ride_messages"), stream_path(data_dir, "log_lines"),
+                             run_dir(spark, "per_batch_summaries"))
 
 
 def running_vendor_counts(spark: SparkSession, source: str, out: str, checkpoint: str,

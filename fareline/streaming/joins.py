@@ -46,17 +46,17 @@ def match_stream(rides: DataFrame, pickups: DataFrame, lateness: str = LATENESS)
 
 
 def match_batch(rides: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Batch twin: an equi-join on (location, 20-minute bucket of message time).
+    """Batch twin: an equi-join on location and an 11-minute step of the ride's own times.
 
-    Each pickup is matched against the ride buckets it can reach (its own and
-    the two neighbours), so a busy location is split by time and no task
-    pairs all of that location's rides with all of its pickups.
+    Each pickup is matched against the steps of drop-off time that it can
+    reach (its own and the two neighbours), so a busy location is split by
+    time and few pairs are formed that fail the conditions.
     """
-    bucket_us = 20 * 60 * 1_000_000
-    r = _ride_side(rides).withColumn(
-        "_b", F.floor(F.unix_micros(F.col("ride_ts")) / F.lit(bucket_us)))
-    p = pickups.withColumn("_pb", F.floor(F.unix_micros(F.col("pickup_ts")) / F.lit(bucket_us))) \
-               .withColumn("_b", F.explode(F.array(F.col("_pb") - 1, F.col("_pb"), F.col("_pb") + 1)))
-    p = p.withColumn("_key", F.col("PULocationID").cast("string"))
-    joined = r.join(p, (F.col("ride_key") == F.col("_key")) & (r["_b"] == p["_b"]), "inner")
-    return joined.where(_message_close() & _payload_close()).select(*MATCH_COLUMNS)
+    def step(moment: str):
+        return F.floor(F.unix_micros(moment) / F.lit(PAYLOAD_GAP_SECONDS * 1_000_000))
+
+    r = _ride_side(rides).withColumn("_step", step("lastDropoffTime"))
+    p = pickups.withColumns({
+        "ride_key": F.col("PULocationID").cast("string"),
+        "_step": F.explode(F.sequence(step("pickupTime") - 1, step("pickupTime") + 1))})
+    return r.join(p, ["ride_key", "_step"]).where(_message_close() & _payload_close()).select(*MATCH_COLUMNS)
