@@ -17,16 +17,16 @@ TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def inferred_type(text: Column) -> Column:
-    """The narrowest type that fits every filled field of a text column (an aggregate)."""
-    filled = F.when(text != "", text)
+    """The narrowest type that fits every filled field of a text column (an aggregate).
 
-    def all_fit(test: Column) -> Column:
-        return F.bool_and(F.when(filled.isNotNull(), test))
-
-    is_time = filled.rlike(TIMESTAMP) & F.try_to_timestamp(filled, F.lit(CSV_TIMESTAMP_FORMAT)).isNotNull()
-    return (F.when(F.count(filled) == 0, "none").when(all_fit(filled.rlike(INTEGER)), "bigint")
-             .when(all_fit(filled.rlike(NUMBER)), "double").when(all_fit(is_time), "timestamp")
-             .otherwise("string"))
+    Each field sets one bit, for the first kind that it fits; the bits of all
+    fields together tell the type.
+    """
+    is_time = text.rlike(TIMESTAMP) & F.try_to_timestamp(text, F.lit(CSV_TIMESTAMP_FORMAT)).isNotNull()
+    kind = F.when(text.rlike(INTEGER), 1).when(text.rlike(NUMBER), 2).when(is_time, 4)
+    kinds = F.bit_or(F.when(text != "", F.coalesce(kind, F.lit(8))))
+    return (F.when(kinds.isNull(), "none").when(kinds == 1, "bigint").when(kinds <= 3, "double")
+             .when(kinds == 4, "timestamp").otherwise("string"))
 
 
 def column_types(raw: DataFrame, declared: StructType, service: str) -> DataFrame:

@@ -77,8 +77,9 @@ def rows_per_partition(spark: SparkSession, path: str, col: str) -> DataFrame:
 
 def register_external(spark: SparkSession, name: str, path: str, source: str = "parquet",
                       schema=None) -> DataFrame:
-    """Name files as a catalog table without copying them; returns the table."""
-    spark.catalog.createTable(name, path=path, source=source, schema=schema)
+    """Name files for SQL where they lie, without copying them or leaving a catalog entry."""
+    reader = spark.read.format(source)
+    (reader.schema(schema) if schema else reader).load(path).createOrReplaceTempView(name)
     return spark.table(name)
 
 
