@@ -10,6 +10,9 @@ controlled over the whole corpus, separately for each range of lengths.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,9 @@ LARGEST_Z = 3.3
 FALSE_SHARE = 0.01
 LENGTH_STEP, LENGTH_RANGES = 8, 16
 BIN = 0.01
+# Chebyshev fit of log(erfc(x) / t) + x * x in powers of t = 1 / (1 + x / 2).
+ERFC = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806, 0.27886807, -1.13520398,
+        1.48851587, -0.82215223, 0.17087277]
 
 
 def match_spans(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -63,6 +69,14 @@ def match_spans(text: Column, pattern: str, group: int, least: int) -> Column:
         F.array().cast(kind))
 
 
+def normal_tail(z: Column) -> Column:
+    """Chance that a standard normal value is at most ``z``, to seven digits however small it is."""
+    x = F.abs(z) / math.sqrt(2)
+    t = 1 / (1 + x / 2)
+    half = t * F.exp(-x * x + reduce(lambda done, c: done * t + c, reversed(ERFC), F.lit(0.0))) / 2
+    return F.when(z < 0, half).otherwise(1 - half)
+
+
 def text_chance(token: Column) -> Column:
     """Chance that a token of ordinary text looks as even; 1 if it fails a randomness test."""
     characters = F.filter(F.split(token, ""), lambda c: c != "")
@@ -92,8 +106,7 @@ def text_chance(token: Column) -> Column:
         random = (even_z <= LARGEST_Z) & (F.abs(runs_z) <= LARGEST_Z) & (F.abs(serial_z) <= LARGEST_Z)
         excess = F.greatest(size * TEXT_REPEATS, F.lit(TEXT_EXCESS))
         text_z = (uneven - (size - 1) - (excess - 1) * (n - 1)) / (F.sqrt(2 * (size - 1)) * F.sqrt(excess))
-        # Logistic form of the normal distribution.
-        return F.when(random, 1 / (1 + F.exp(-1.702 * text_z))).otherwise(1.0)
+        return F.when(random, normal_tail(text_z)).otherwise(1.0)
 
     given = F.struct(n.alias("n"), size.alias("size"), F.transform(
         characters, lambda c: F.instr(alphabet, c).cast("double") - 1).alias("places"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fareline.llm import decontaminate, licenses, secrets, shards
 from tests.llm.conftest import odd_rows, sentence
@@ -50,6 +52,24 @@ def test_random_tokens_are_told_from_words(spark):
     assert len(hits & set(range(60))) >= 54 and len(hits - set(range(60))) <= 1
 
 
+def test_few_random_keys_are_found_among_many_words(spark):
+    rng = random.Random(5)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choices(alphabet, k=36)) for _ in range(60)]  # made up for the test
+    words = ["The", "Station", "There", "Another", "Nation", "Letter", "Seen", "On", "Hereafter"]
+    plain = ["".join(rng.choices(words, k=9))[:36] for _ in range(3000)]
+    docs = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(keys + plain)], DOC)
+    hits = {r.doc_id for r in secrets.find_secrets(spark, docs).collect() if r.secrets}
+    assert len(hits & set(range(60))) >= 50 and len(hits - set(range(60))) <= 3
+
+
+def test_normal_tail_keeps_its_digits(spark):
+    values = [-12.0, -6.0, -4.3, -1.0, -0.01, 0.0, 0.5, 3.0]
+    found = spark.createDataFrame([(z,) for z in values], "z double").select(
+        "z", secrets.normal_tail(F.col("z")).alias("chance")).collect()
+    assert all(r.chance == pytest.approx(math.erfc(-r.z / math.sqrt(2)) / 2, rel=1e-6) for r in found)
+
+
 def brute_containment(text: str, notice: str) -> float:
     def shingles(value):
         words = [w for w in re.split("[^a-z0-9]+", value.lower()) if w]
