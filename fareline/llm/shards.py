@@ -63,12 +63,11 @@ def shard_rows(spark: SparkSession, rows: DataFrame, shards: int = SHARDS,
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0) to every row.
 
     Shard sizes differ by one row at most, and every assignment of that kind is
-    equally likely.  Rows move twice, so pass identifying columns and join the
-    rest if it is large.  Random keys are hashes of a row's whole content:
-    recomputing a lost task gives the same result, and rows alike in every
-    column may only change places with each other.  Nulls are values like any
-    other; columns named ``shard`` and ``slot`` are replaced; an empty table
-    gives an empty one.
+    equally likely.  Whole rows move twice.  Random keys are hashes of a row's
+    whole content: recomputing a lost task gives the same result, and rows alike
+    in every column may only change places with each other.  Nulls are values
+    like any other; columns named ``shard`` and ``slot`` are replaced; an empty
+    table gives an empty one.
     """
     rows = rows.drop("shard", "slot")
     key = lambda purpose: F.xxhash64(F.lit(f"{purpose} {seed}"), *rows.columns)
@@ -98,11 +97,13 @@ def shard_rows(spark: SparkSession, rows: DataFrame, shards: int = SHARDS,
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document, with its size and a checksum of its text."""
+    """Shard and slot of every document, with its size and a checksum of its text.
+
+    The whole documents are dealt out; size and checksum are those of the texts
+    that arrive in the shards.
+    """
     text = F.coalesce("text", F.lit(""))
-    rows = materialize(spark, read_table(spark, data_dir, "documents").select(
+    return shard_rows(spark, read_table(spark, data_dir, "documents")).select(
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
-        F.crc32(text).alias("text_crc32")), "document-sizes")
-    return shard_rows(spark, rows).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

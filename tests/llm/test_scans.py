@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -139,6 +140,22 @@ def test_repeated_rows_are_all_dealt(spark, odd_docs):
         len(odd_rows()) // 4 + (k < len(odd_rows()) % 4))]
 
 
+def test_whole_documents_reach_the_shards(spark, odd_docs, monkeypatch):
+    dealt = []
+
+    def deal(spark, rows, *more, own=shards.shard_rows):
+        dealt.append(own(spark, rows, *more))
+        return dealt[-1]
+
+    monkeypatch.setattr(shards, "shard_rows", deal)
+    monkeypatch.setattr(shards, "read_table", lambda *_: odd_docs)
+    found = shards.document_shards(spark, "").collect()
+    texts = {(r.shard, r.slot): (r.text or "").encode() for r in dealt[0].collect()}
+    assert len(texts) == len(found) == len(odd_rows())
+    assert all((r.size, r.text_crc32) == (len(texts[r.shard, r.slot]) + 8, zlib.crc32(texts[r.shard, r.slot]))
+               for r in found)
+
+
 def test_counts_follow_the_hypergeometric_law():
     rng = np.random.default_rng(1)
     drawn = np.array([shards.draw_count(30, 70, 20, rng) for _ in range(20_000)])
