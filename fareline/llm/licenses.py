@@ -1,12 +1,11 @@
-"""Find license notices in texts with MinHash over overlapping windows.
-
-Texts and templates are compared by shingles of five words.  Only shingles that
-some template holds can match, so the others are left out of a window first;
-that brings its similarity to a template close to one, and with bands of a
-single hash a template that shares a quarter of a window's shingles is retrieved
-with 99 % probability, one that shares half with over 99.99 %.  Templates longer
-than half a window are cut into pieces that always fit into one.  What the bands
-retrieve is verified by exact containment of shingles.
+"""Find license notices in texts by the shingles that both hold.
+
+Texts and templates are compared by shingles of five words.  An index from each
+template shingle to the notices that hold it retrieves every notice of which a
+text has any part, whatever other notices stand beside it.  How many of a
+notice's shingles lie close together, in windows that overlap, gives its
+containment.  Templates longer than half a window are cut into pieces that
+always fit into one.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from fareline.sources.tables import read_table
 
 SHINGLE = 5
 STEP = 64  # windows of two steps, one step apart
-BANDS = 16
 CONTAINMENT = 0.8
 
 # License identifiers and the notices by which texts declare them.
@@ -69,13 +67,8 @@ def shingles_of(words: Column) -> Column:
     return F.flatten(F.filter(F.transform(F.array(words), hashed), lambda x: x.isNotNull()))
 
 
-def band_hashes(shingle: str) -> Column:
-    """The smallest hash of a group's shingles under each of the hash functions."""
-    return F.array(*[F.min(F.xxhash64(F.lit(band), shingle)) for band in range(BANDS)])
-
-
-def template_pieces(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """Pieces of the notices with their shingles and band hashes.
+def template_shingles(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
+    """Every shingle of each notice, with the piece that holds it.
 
     Notices of fewer than five words have no shingle and are never found.
     """
@@ -83,9 +76,8 @@ def template_pieces(spark: SparkSession, notices: list[tuple[str, str]]) -> Data
             for i, (name, text) in enumerate(notices)]
     whole = spark.range(1).select(F.inline(F.array(*rows))).select(
         "notice", "license", F.array_distinct(shingles_of(words_of(F.col("text")))).alias("all"))
-    each = whole.select("notice", "license", F.size("all").alias("notice_size"), F.posexplode("all"))
-    return each.groupBy("notice", "license", "notice_size", F.floor(F.col("pos") / STEP).alias("piece")).agg(
-        F.collect_set("col").alias("shingles"), band_hashes("col").alias("hashes"))
+    return whole.select("notice", "license", F.size("all").alias("notice_size"), F.posexplode("all").alias(
+        "pos", "shingle")).withColumn("piece", F.floor(F.col("pos") / STEP)).drop("pos")
 
 
 def find_licenses(spark: SparkSession, docs: DataFrame,
@@ -97,25 +89,18 @@ def find_licenses(spark: SparkSession, docs: DataFrame,
     window that holds it starts).  Null and empty texts hold none.  Rows that
     repeat id and text are reported once.
     """
-    pieces = materialize(spark, template_pieces(spark, notices or NOTICES), "license-pieces")
+    index = materialize(spark, template_shingles(spark, notices or NOTICES), "license-shingles")
     # The notices are a fixed list of short texts, so their shingles are few.
-    known = [row[0] for row in pieces.select(F.explode("shingles")).distinct().collect()]
+    known = [row[0] for row in index.select("shingle").distinct().collect()]
     kept = [c for c in docs.columns if c != "text"]
     keyed = with_row_keys(docs.drop("license", "containment", "word_at"))
     own = F.struct(*[c for c in kept if c in keyed.columns]).alias("own")
     found = keyed.select(*KEYS, own, F.posexplode(shingles_of(words_of(F.col("text")))).alias(
         "at", "shingle")).where(F.col("shingle").isin(known))
     last = F.floor(F.col("at") / STEP)
-    windows = materialize(spark, found.select(*KEYS, "own", "shingle", F.explode(F.array(last - 1, last)).alias(
-        "window")).groupBy(*KEYS, "window").agg(
-        F.first("own").alias("own"), F.collect_set("shingle").alias("held"),
-        band_hashes("shingle").alias("window_hashes")), "license-windows")
-    retrieved = windows.select(*KEYS, "window", F.posexplode("window_hashes").alias("band", "hash")).join(
-        pieces.select("notice", "piece", F.posexplode("hashes").alias("band", "hash")),
-        ["band", "hash"]).select(*KEYS, "window", "notice", "piece").distinct()
-    verified = retrieved.join(windows, [*KEYS, "window"]).join(pieces, ["notice", "piece"]).select(
-        *KEYS, "own", "license", "notice", "notice_size", "piece", "window",
-        F.size(F.array_intersect("held", "shingles")).alias("same"))
+    verified = found.join(index, "shingle").withColumn("window", F.explode(F.array(last - 1, last))).groupBy(
+        *KEYS, "license", "notice", "notice_size", "piece", "window").agg(
+        F.size(F.collect_set("shingle")).alias("same"), F.first("own").alias("own"))
     best = verified.groupBy(*KEYS, "license", "notice", "notice_size", "piece").agg(
         F.max(F.struct("same", -F.col("window"))).alias("best"), F.first("own").alias("own"))
     whole = best.groupBy(*KEYS, "license", "notice", "notice_size").agg(

@@ -92,6 +92,14 @@ def test_licenses_equal_brute_force(spark, odd_docs, no_docs):
     assert licenses.find_licenses(spark, no_docs).count() == 0
 
 
+def test_every_pair_of_notices_is_found_in_one_text(spark):
+    texts = [f"{first}. {sentence(3, 9)} {second}" for _, first in licenses.NOTICES for _, second in licenses.NOTICES]
+    expected = {(i, name) for i, text in enumerate(texts) for name, notice in licenses.NOTICES
+                if brute_containment(text, notice) >= 0.8}
+    found = licenses.find_licenses(spark, spark.createDataFrame(list(enumerate(texts)), DOC)).collect()
+    assert {(r.doc_id, r.license) for r in found} == expected and len(found) == len(expected)
+
+
 def test_long_notice_is_found_in_pieces(spark):
     notice = sentence(77, 400)
     docs = spark.createDataFrame([(1, sentence(5, 100) + " " + notice), (2, notice[:len(notice) // 2])], DOC)
