@@ -2,10 +2,11 @@
 
 ``P(word | previous) = P(class | previous class) * P(word | class)``.  Exchange
 clustering assigns words to classes: a word moves to the class that raises the
-likelihood of the training text most, until none moves.  The most frequent words
-move one by one; all others move in groups by their last letters, so any word,
-seen in training or not, has a class that its spelling tells.  The counts behind
-all this cover the whole training text.
+likelihood of the training text most.  The most frequent words move one by one,
+all others at first in groups by their last letters.  Then every word of the
+training text chooses a class of its own by the classes of its neighbours, all
+words in parallel, for some rounds.  Words not seen in training have the class of
+their group.  The counts behind all this cover the whole training text.
 
 Every class keeps a little of its probability for words not seen in training,
 and class transitions are smoothed with the frequencies of the classes.
@@ -27,13 +28,17 @@ from fareline.sources.tables import read_table
 
 CLASSES = 64
 FREQUENT = 1500  # words that are clustered one by one
-GROUPS = 500  # groups of all other words, by their last three bytes
+GROUPS = 500  # groups of all other words at first, by their last three bytes
 END = FREQUENT + GROUPS  # the end of a text
 ITEMS = END + 1
 ADDED = 0.1  # added to every count of a word
 SWEEPS = 12
 # Words whose counts every task holds; the others are looked up by a join.
 HELD_WORDS = 250_000
+ROUNDS = 2  # in which all words choose their classes
+BUCKETS, BUCKET_WORDS = 512, 10_000  # words choose in so many buckets at least, of about so many words
+COUNTED_TOKENS = 1_500_000  # tokens whose neighbours a task counts at once
+LOOKED_UP = 128  # marks the class of a word that a task doesn't hold
 
 
 class Vocabulary(NamedTuple):
@@ -188,20 +193,118 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
     return chosen
 
 
-class ClassModel(NamedTuple):
-    """What a task needs to score texts; its size does not depend on the corpus."""
+class Classes(NamedTuple):
+    """Classes as every task holds them; the size does not depend on the corpus."""
+
+    held: Vocabulary  # counts of the most frequent words
+    own: np.ndarray  # their classes
+    groups: np.ndarray  # classes of the groups, for all other words
+
+    def of(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class and count of every word, and which words are held."""
+        n, there = self.held.find(words.keys)
+        own, _ = Vocabulary(self.held.keys, self.own).find(words.keys)
+        return np.where(there, own, self.groups[word_groups(data, words)]).astype(np.uint8), n, there
+
+
+def count_neighbours(texts: DataFrame, classes: Classes, buckets: int) -> DataFrame:
+    """How often each class stands before and after each word, packed by bucket of words."""
+    def pack(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, before, after = map(np.concatenate, zip(*held))
+        keys, word = np.unique(keys, return_inverse=True)
+        bucket = (keys % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        place = np.empty(len(keys), np.int32 if len(keys) < 1 << 24 else np.int64)
+        place[order] = np.arange(len(keys))
+        word = place[word] * (2 * CLASSES)
+        pairs, counts = np.unique(np.concatenate([word + before, word + CLASSES + after]), return_counts=True)
+        keys, bucket = keys[order], bucket[order]
+        owner, slots = pairs // (2 * CLASSES), (pairs % (2 * CLASSES)).astype(np.uint8)
+        sizes = np.bincount(owner, minlength=len(keys)).astype(np.uint8)
+        found, first = np.unique(bucket, return_index=True)
+        words = np.append(first, len(keys))
+        entries = np.searchsorted(owner, words)
+        cut = lambda values, at: pa.array([values[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found), cut(keys, words), cut(sizes, words), cut(slots, entries),
+             cut(counts.astype(np.uint32), entries)], ["bucket", "words", "sizes", "slots", "counts"])
 
-    frequent: Vocabulary
-    held: Vocabulary
-    chosen: np.ndarray
-    steps: np.ndarray  # log10 of P(class | previous class) / weight of the class
-    end_count: int
-    train_tokens: int
-    base_weight: float
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, size = WordHasher(), [], 0
+        for block in text_blocks(batches):
+            data, offsets = utf8(block.column("text"))
+            words = hasher(data, offsets)
+            if not len(words.keys):
+                continue
+            line, _ = with_ends(classes.of(data, words)[0], words, CLASSES - 1)
+            at = np.flatnonzero(line != CLASSES - 1)
+            held.append((words.keys, np.append(CLASSES - 1, line)[at], line[at + 1]))
+            size += len(at)
+            if size > COUNTED_TOKENS:
+                yield pack(held)
+                held, size = [], 0
+        if held:
+            yield pack(held)
+
+    return texts.select("text").mapInArrow(
+        run, "bucket int, words binary, sizes binary, slots binary, counts binary")
+
+
+def choose_classes(neighbours: DataFrame, moves: np.ndarray, frequent: Vocabulary) -> DataFrame:
+    """Every word's count ``n`` and the ``class`` that fits its neighbours best.
+
+    Moving a word adds its neighbours to the transitions of its new class; the
+    likelihood gained is linear in them as long as the word is rare beside the
+    class.  ``frequent`` words keep the classes given there.
+    """
+    some = moves + 0.1
+    fit = np.concatenate([np.log(some / some.sum(axis=0)), np.log(some / some.sum(axis=1, keepdims=True)).T])
+
+    def choose(table: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        keys, word = np.unique(joined("words", np.uint64), return_inverse=True)
+        pairs = np.repeat(word, joined("sizes", np.uint8)) * (2 * CLASSES) + joined("slots", np.uint8)
+        counts = np.bincount(pairs, joined("counts", np.uint32), len(keys) * 2 * CLASSES).reshape(len(keys), -1)
+        fixed, there = frequent.find(keys)
+        best = np.where(there, fixed, (counts @ fit)[:, :CLASSES - 1].argmax(axis=1))
+        return pa.table({"word": keys.view(np.int64), "n": counts[:, :CLASSES].sum(axis=1).astype(np.int64),
+                         "class": best.astype(np.int32)})
+
+    return neighbours.groupBy("bucket").applyInArrow(choose, "word bigint, n bigint, class int")
+
+
+def code_blocks(texts: DataFrame, classes: Classes) -> DataFrame:
+    """The classes of many texts in a row, each with its end, as ``codes``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for block in text_blocks(batches):
+            data, offsets = utf8(block.column("text"))
+            words = hasher(data, offsets)
+            line, _ = with_ends(classes.of(data, words)[0], words, CLASSES - 1)
+            yield pa.RecordBatch.from_arrays([pa.array([line.tobytes()], pa.binary())], ["codes"])
+
+    return texts.select("text").mapInArrow(run, "codes binary")
 
 
-def train(spark: SparkSession, texts: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of the training texts, and the counts of all their words."""
+def count_moves(coded: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in texts with their ``codes``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for codes in batch.column("codes").to_pylist():
+                line = np.frombuffer(codes, np.uint8).astype(np.int64)
+                counts += np.bincount(np.append(CLASSES - 1, line[:-1]) * CLASSES + line, minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["pair", "n"])
+
+    out = np.zeros(CLASSES * CLASSES)
+    for pair, n in coded.select("codes").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(
+            F.sum("n")).collect():
+        out[pair] = n
+    return out.reshape(CLASSES, CLASSES)
+
+
+def train(spark: SparkSession, texts: DataFrame) -> tuple[Classes, DataFrame]:
+    """Classes of the training texts' words, and a table of all words with count and class."""
     counts = materialize(spark, count_words(texts), "word-counts")
     # The count that HELD_WORDS words exceed at most, from how often each count occurs.
     heights = sorted(counts.groupBy("n").count().collect(), reverse=True)
@@ -218,28 +321,24 @@ def train(spark: SparkSession, texts: DataFrame) -> tuple[ClassModel, DataFrame]
     chosen = np.sort(np.argsort(-held.values, kind="stable")[:FREQUENT])
     frequent = Vocabulary(held.keys[chosen], np.arange(len(chosen)))
     pairs = count_pairs(texts, frequent)
-    classes = cluster(pairs)
-
-    # Distinct words by item; the frequent ones leave their group.
-    kinds = np.zeros(ITEMS)
-    for part, n in counts.groupBy("part").count().collect():
-        kinds[FREQUENT + part] = n
-    parts = dict(zip(keys.tolist(), top.column("part").to_pylist()))
-    for i, key in enumerate(frequent.keys.tolist()):
-        kinds[i] = 1
-        kinds[FREQUENT + parts[key]] -= 1
-    size = pairs.sum(axis=0)
-    weight = np.bincount(classes, size + ADDED * kinds, CLASSES) + ADDED
-    member = np.eye(CLASSES)[classes]
+    items = cluster(pairs)
+    member = np.eye(CLASSES)[items]
     moves = member.T @ pairs @ member
-    share = weight / weight.sum()
-    chance = (moves + CLASSES * share) / (moves.sum(axis=1, keepdims=True) + CLASSES)
-    total = int(size.sum())
-    ends = int(size[END])
-    weight[-1] = ends + ADDED  # a text's end is the only member of its class
-    words = sum(n for _, n in heights) + (ends > 0)
-    return ClassModel(frequent, held, classes, np.log10(chance / weight), ends, total,
-                      total + ADDED * (words + 1)), counts
+    own = items[FREQUENT + top.column("part").to_numpy()[order]]
+    own[chosen] = items[:len(chosen)]
+    classes = Classes(held, own, items[FREQUENT:END])
+    fixed = Vocabulary(frequent.keys, items[:len(chosen)])
+    buckets = BUCKETS + sum(n for _, n in heights) // BUCKET_WORDS
+    for done in range(ROUNDS):
+        moves = count_moves(code_blocks(texts, classes)) if done else moves
+        table = materialize(spark, choose_classes(
+            count_neighbours(texts, classes, buckets), moves, fixed), "word-classes")
+        top = table.where(F.col("n") >= least).toArrow()
+        keys = top.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        classes = classes._replace(held=Vocabulary(keys[order], top.column("n").to_numpy()[order]),
+                                   own=top.column("class").to_numpy()[order])
+    return classes, table
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataFrame:
@@ -252,43 +351,85 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataF
     Null and empty texts consist of their end only.  Without training rows every
     token is unknown.
     """
-    model, counts = train(spark, docs.where(training))
+    classes, table = train(spark, docs.where(training))
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c not in ("text", *added)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        end_class = int(model.chosen[END])
-        end_score = np.log10(model.end_count + ADDED)
         for block in text_blocks(batches):
             data, offsets = utf8(block.column("text"))
             words = hasher(data, offsets)
-            n, there = model.held.find(words.keys)
-            classes, first = with_ends(model.chosen[items_of(data, words, model.frequent)], words, end_class)
-            steps = sums_by_text(model.steps[np.append(end_class, classes[:-1]), classes], first)
+            own, n, there = classes.of(data, words)
+            codes, first = with_ends(np.where(there, own, own | LOOKED_UP).astype(np.uint8), words, CLASSES - 1)
             known = sums_by_text(there.astype(np.int64), words.first).astype(np.int64)
-            logs = sums_by_text(np.where(there, np.log10(n + ADDED), 0.0), words.first) + end_score
+            logs = sums_by_text(np.where(there, np.log10(n + ADDED), 0.0), words.first)
             rare = np.concatenate([[0], np.cumsum(~there)])[words.first]
             yield pa.RecordBatch.from_arrays(
-                [*[block.column(c) for c in kept], pa.array(np.diff(first)),
-                 pa.array(known + (model.end_count > 0)), pa.array(logs), pa.array(steps),
+                [*[block.column(c) for c in [*kept, "_training"]], pa.array(np.diff(first)), pa.array(known),
+                 pa.array(logs), pa.array([codes[i:j].tobytes() for i, j in zip(first[:-1], first[1:])], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(rare, pa.int32()),
                                           pa.array(words.keys[~there].view(np.int64)))],
-                [*kept, "n_tokens", "n_known", "logs", "steps", "rare"])
+                [*kept, "_training", "n_tokens", "n_known", "logs", "codes", "rare"])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            filled = []
+            for codes, found in zip(batch.column("codes").to_pylist(), batch.column("found")):
+                line = np.frombuffer(codes, np.uint8).copy()
+                if found.is_valid:
+                    own = found.values.to_numpy(zero_copy_only=False)
+                    at = np.flatnonzero(line >= LOOKED_UP)
+                    line[at] = np.where(own >= 0, own, line[at] - LOOKED_UP)
+                filled.append(line.tobytes())
+            at = batch.schema.get_field_index("codes")
+            yield batch.set_column(at, "codes", pa.array(filled, pa.binary())).select(names)
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    scored = materialize(spark, docs.select(*kept, "text").mapInArrow(run, ", ".join(
-        [*fields, "n_tokens bigint, n_known bigint, logs double, steps double, rare array<bigint>"])
-        ).withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("_row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    coded = materialize(spark, docs.select(*kept, "text", F.coalesce(training, F.lit(False)).alias(
+        "_training")).mapInArrow(code, ", ".join(
+            [*fields, "_training boolean, n_tokens bigint, n_known bigint, logs double, codes binary",
+             "rare array<bigint>"])).withColumn("_row", F.monotonically_increasing_id()), "coded-texts")
+    rare = coded.select("_row", F.posexplode("rare").alias("at", "word")).join(table, "word", "left")
     looked_up = rare.groupBy("_row").agg(
-        F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rest"))
-    whole = scored.join(looked_up, "_row", "left")
-    logs = F.col("logs") + F.coalesce("rest", F.lit(0.0))
-    return whole.select(
-        *kept, "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(np.log10(model.base_weight))).alias("base_score"),
+        F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rest"),
+        F.array_sort(F.collect_list(F.struct("at", F.coalesce("class", F.lit(-1)).alias("class")))).alias("found"))
+    names = [*kept, "_training", "n_tokens", "n_known", "logs", "codes"]
+    whole = materialize(spark, coded.join(looked_up, "_row", "left").select(
+        *kept, "_training", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        (F.col("logs") + F.coalesce("rest", F.lit(0.0))).alias("logs"), "codes",
+        F.col("found.class").alias("found")).mapInArrow(fill, ", ".join(
+            [*fields, "_training boolean, n_tokens bigint, n_known bigint, logs double, codes binary"])),
+        "classed-texts")
+
+    moves = count_moves(whole.where("_training"))
+    size = moves.sum(axis=0)
+    total, ends = int(size.sum()), int(size[-1])
+    kinds = np.zeros(CLASSES)
+    for own, n in table.groupBy("class").count().collect():
+        kinds[own] = n
+    weight = size + ADDED * kinds + ADDED
+    share = weight / weight.sum()
+    chance = (moves + CLASSES * share) / (moves.sum(axis=1, keepdims=True) + CLASSES)
+    weight[-1] = ends + ADDED  # a text's end is the only member of its class
+    steps = np.log10(chance / weight)
+    base_weight = total + ADDED * (kinds.sum() + (ends > 0) + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [np.frombuffer(codes, np.uint8) for codes in batch.column("codes").to_pylist()]
+            sums = [steps[np.append(CLASSES - 1, line[:-1]), line].sum() for line in lines]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in [*kept, "n_tokens", "n_known", "logs"]], pa.array(sums, pa.float64())],
+                [*kept, "n_tokens", "n_known", "logs", "steps"])
+
+    scored = whole.mapInArrow(score, ", ".join(
+        [*fields, "n_tokens bigint, n_known bigint, logs double, steps double"]))
+    logs = F.col("logs") + float(np.log10(ends + ADDED))
+    return scored.select(
+        *kept, "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
+        F.lit(total).cast("bigint").alias("train_tokens"),
+        (logs - F.col("n_tokens") * float(np.log10(base_weight))).alias("base_score"),
         (logs + F.col("steps")).alias("score"))
 
 

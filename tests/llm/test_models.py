@@ -85,6 +85,24 @@ def test_scores_beat_word_counts_on_held_out_texts(spark, odd_docs, no_docs):
     assert classlm.score_texts(spark, docs, F.lit(False)).where("n_known = 0").count() == len(rows)
 
 
+def test_rare_words_of_equal_ending_have_their_own_classes(spark):
+    rng = random.Random(6)
+    common = {side: [f"{side}{i}" for i in range(900)] for side in "ab"}
+
+    def line(side: str, rare: str) -> str:
+        return " ".join([*rng.choices(common[side], k=12), rare, *rng.choices(common[side], k=12)])
+
+    rows = [(1, line(side, f"{side}{i % 100}xing")) for side in "ab" for i in range(400)]
+    for i in range(100):  # the same text with a rare word of its own side and of the other one
+        text = line("a", "?")
+        rows += [(10 + 10 * i, text.replace("?", f"a{i}xing")), (15 + 10 * i, text.replace("?", f"b{i}xing"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r for r in classlm.score_texts(spark, docs, F.col("doc_id") == 1).collect()}
+    pairs = [(found[10 + 10 * i], found[15 + 10 * i]) for i in range(100)]
+    assert all(abs(own.base_score - other.base_score) < 1e-6 for own, other in pairs)
+    assert sum(own.score > other.score + 0.5 for own, other in pairs) >= 90
+
+
 def test_exchange_separates_languages():
     rng = np.random.default_rng(2)
     pairs = np.zeros((41, 41))
