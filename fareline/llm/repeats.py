@@ -102,14 +102,17 @@ def _anchors(window: int):
             if not len(chosen):
                 continue
             keys = hasher.keys(words.keys, hasher.anchor)[chosen]
-            order = np.argsort(keys, kind="stable")
-            keys, chosen = keys[order].view(np.int64), chosen[order]
+            # 48 bits do: an anchor shared by chance only costs a comparison.
+            keys = (keys >> np.uint64(16)).astype(np.int64)
             rows = block.column("row").to_numpy()[text[chosen]]
-            heads = _heads(keys)
-            low, high = np.minimum.reduceat(rows, heads), np.maximum.reduceat(rows, heads)
+            order = np.argsort(keys, kind="stable")
+            heads = _heads(keys[order])
+            low, high = (f.reduceat(rows[order], heads) for f in (np.minimum, np.maximum))
             shared = low != high
-            found = _spread(shared, heads, len(keys))
-            told = keys[heads[shared]]
+            found = np.empty(len(keys), bool)
+            found[order] = _spread(shared, heads, len(keys))
+            told = keys[order[heads[shared]]]
+            # Rows stay in text order, in which they compress well.
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
                 # What is found needs no partner, so it is spread by document.
                 np.concatenate([np.where(found, rows, keys), told, told]),
@@ -135,16 +138,17 @@ def _passages(window: int):
             starts = np.flatnonzero(near[:len(text)] & (rest >= window))
             if not len(starts):
                 continue
-            first = hasher.keys(words.keys, window)[starts]
+            first = hasher.keys(words.keys, window)[starts].view(np.int64)
             second = hasher.keys(mix(words.keys + np.uint64(1)), window)[starts]
-            ids = block.column("id").to_numpy()[text[starts]]
+            second = (second >> np.uint64(33)).astype(np.int32)
+            ids = block.column("doc_id").fill_null(LAST_ID).to_numpy()[text[starts]]
             order = np.lexsort((ids, second, first))
-            first, second, ids, starts = first[order], second[order], ids[order], starts[order]
-            heads = _heads(first, second)
-            found = ids > _spread(ids[heads], heads, len(ids))
+            heads = _heads(first[order], second[order])
+            found = np.empty(len(ids), bool)
+            found[order] = ids[order] > _spread(ids[order[heads]], heads, len(ids))
             rows, tags = (block.column(c).to_numpy()[text[starts]] for c in ("row", "tag"))
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
-                np.where(found, rows, first.view(np.int64)), np.where(found, tags, second.view(np.int64)),
+                np.where(found, rows, first), np.where(found, tags, second),
                 ids, rows, tags, (starts - words.first[text[starts]]).astype(np.int32), found)],
                 ["first", "second", "id", "row", "tag", "place", "found"])
     return run
@@ -182,16 +186,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     than those with one, and neither they nor rows with equal ids repeat each
     other.  Other columns are ignored.
     """
+    # Both joins shuffle the same columns of the texts by ``row``, so Spark does it once.
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").withColumns({
-        "id": F.coalesce("doc_id", F.lit(LAST_ID)),
-        "row": F.coalesce("doc_id", F.xxhash64("text")), "tag": F.xxhash64("text")})
+        "row": F.coalesce("doc_id", F.xxhash64("text")),
+        "tag": F.shiftright(F.xxhash64("text"), 32).cast("int")})
     same = Window.partitionBy("anchor")
     anchors = texts.mapInArrow(_anchors(window), "anchor bigint, row bigint, place int, found boolean")
     shared = anchors.withColumns({"low": F.min("row").over(same), "high": F.max("row").over(same)}).where(
         (F.col("found") | (F.col("low") < F.col("high"))) & (F.col("place") != NOWHERE))
     near = shared.groupBy("row").agg(F.collect_list("place").alias("places"))
     passages = texts.join(near, "row").mapInArrow(
-        _passages(window), "first bigint, second bigint, id bigint, row bigint, tag bigint, place int, "
+        _passages(window), "first bigint, second int, id bigint, row bigint, tag int, place int, "
                            "found boolean")
     earliest = F.min("id").over(Window.partitionBy("first", "second"))
     repeated = passages.withColumn("earliest", earliest).where(
