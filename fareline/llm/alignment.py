@@ -18,6 +18,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ from fareline.sources.store import materialize
 from fareline.sources.tables import read_table
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-KNOWN_SEGMENTS = 200_000
+KNOWN_SEGMENTS = 400_000
 # Pairs whose counts every task holds; the counts of all others are joined.
 FREQUENT_PAIRS = 1 << 20
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -219,15 +220,15 @@ class SegmentAligner:
         new = set().union(*split).difference(self.codes)
         if new:
             self.learn(list(new))
-        codes = [list(map(self.codes.__getitem__, segments)) for segments in split]
-        sizes = np.array(list(map(len, codes)), np.int64)
-        flat = np.fromiter((code for found in codes for code in found), np.int64, int(sizes.sum()))
+        codes = list(map(self.codes.__getitem__, chain.from_iterable(split)))
+        flat = np.array(codes, np.int64)
+        sizes = np.array(list(map(len, split)), np.int64)
         first = np.concatenate([[0], np.cumsum(sizes)])
         text = np.repeat(np.arange(len(texts)), sizes)
         whole = np.bincount(text[self.stats[flat, 0] < 0], minlength=len(texts)) == 0
         stats = sums_by_text(self.stats[flat], first).astype(np.int64) * whole[:, None]
-        groups = [";".join(map(self.groups.__getitem__, found)) if ok else ""
-                  for found, ok in zip(codes, whole.tolist())]
+        groups = [";".join(map(self.groups.__getitem__, codes[i:j])) if ok else ""
+                  for i, j, ok in zip(first.tolist(), first[1:].tolist(), whole.tolist())]
         # Segments repeat within a text, and so do pairs in different segments.
         used = whole[text]
         keys, repeats = np.unique(text[used] * len(self.codes) + flat[used], return_counts=True)
