@@ -8,8 +8,10 @@ takes both into the cover.  Two equal passages therefore share an anchor at the
 same distance from their starts, wherever they stand in their documents.  Only
 the windows around shared anchors are then compared in full.
 
-Each task first settles what its own block of texts decides, so a passage that
-very many documents hold costs one row per block and not one per document.
+A text that repeats an earlier one whole is found by its hash and needs no windows.
+For the others, each task first settles what its own block of texts decides, so a
+passage that very many documents hold costs one row per block and not one per
+document.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ WINDOW_WORDS = 13
 LONGEST_PERIOD = 31
 # Rows without an id count as later than all others.
 LAST_ID = 2**63 - 1
-# The position of a row that only says "another document has this anchor too".
+# The position of what concerns a text as a whole: that another document has an
+# anchor too, or that the text is a copy.
 NOWHERE = -1
 
 
@@ -162,8 +165,10 @@ def _cut(window: int):
             for text, places in zip(block.column("text"), block.column("places")):
                 words = (text.as_py() or "").encode().split()
                 sizes.append(len(words))
-                if places.is_valid:
-                    at, n = places.values.to_numpy(), len(words) + 1
+                if places.is_valid and NOWHERE in (at := places.values.to_numpy()):
+                    words = words if len(words) < window else []
+                elif places.is_valid:
+                    n = len(words) + 1
                     covered = np.cumsum(np.bincount(at, minlength=n)
                                         - np.bincount(at + window, minlength=n))[:-1] > 0
                     words = list(compress(words, (~covered).tolist()))
@@ -176,6 +181,14 @@ def _cut(window: int):
     return run
 
 
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """``row`` and ``tag`` of texts that a smaller id has too; only narrow rows move."""
+    rows = texts.select("row", "tag", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"),
+                        F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
+    first = rows.groupBy("one", "two").agg(F.min("id").alias("first"))
+    return rows.join(first, ["one", "two"]).where("first < id").select("row", "tag")
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word inside a window that also starts in a document with a smaller id.
 
@@ -186,12 +199,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     than those with one, and neither they nor rows with equal ids repeat each
     other.  Other columns are ignored.
     """
-    # Both joins shuffle the same columns of the texts by ``row``, so Spark does it once.
+    # All joins shuffle the same columns of the texts by ``row``, so Spark does it once.
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").withColumns({
         "row": F.coalesce("doc_id", F.xxhash64("text")),
         "tag": F.shiftright(F.xxhash64("text"), 32).cast("int")})
+    copies = whole_copies(texts)
+    copied = F.array_contains("tags", F.col("tag"))
+    originals = texts.join(copies.groupBy("row").agg(F.collect_set("tag").alias("tags")), "row", "left").where(
+        ~F.coalesce(copied, F.lit(False))).select("text", "row")
     same = Window.partitionBy("anchor")
-    anchors = texts.mapInArrow(_anchors(window), "anchor bigint, row bigint, place int, found boolean")
+    anchors = originals.mapInArrow(_anchors(window), "anchor bigint, row bigint, place int, found boolean")
     shared = anchors.withColumns({"low": F.min("row").over(same), "high": F.max("row").over(same)}).where(
         (F.col("found") | (F.col("low") < F.col("high"))) & (F.col("place") != NOWHERE))
     near = shared.groupBy("row").agg(F.collect_list("place").alias("places"))
@@ -202,7 +219,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     repeated = passages.withColumn("earliest", earliest).where(
         F.col("found") | (F.col("earliest") < F.col("id")))
     # Texts with the same id keep their own places.
-    cuts = repeated.groupBy("row", "tag").agg(F.collect_set("place").alias("places")).groupBy("row").agg(
+    places = repeated.select("row", "tag", "place").unionAll(copies.withColumn("place", F.lit(NOWHERE)))
+    cuts = places.groupBy("row", "tag").agg(F.collect_set("place").alias("places")).groupBy("row").agg(
         F.map_from_entries(F.collect_list(F.struct("tag", "places"))).alias("cuts"))
     return texts.join(cuts, "row", "left").select(
         "doc_id", "text", F.col("cuts")[F.col("tag")].alias("places")).mapInArrow(
