@@ -27,12 +27,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.llm.bpe import SPLIT_PATTERN
 from fareline.llm.textblocks import sums_by_text, text_blocks
 from fareline.sources.store import materialize
 from fareline.sources.tables import read_table
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-KNOWN_SEGMENTS = 400_000
+KNOWN_SEGMENTS = 120_000
+BLOCK_BYTES = 1 << 20
 # Pairs whose counts every task holds; the counts of all others are joined.
 FREQUENT_PAIRS = 1 << 20
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -55,10 +57,10 @@ def byte_level_tokens(path: str) -> list[bytes]:
     byte_of = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(hidden)}
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    vocabulary = spec["model"]["vocab"]
+    vocabulary, special = spec["model"]["vocab"], {token["content"] for token in spec["added_tokens"]}
     tokens = [b""] * (1 + max(vocabulary.values()))
     for token, i in vocabulary.items():
-        if all(char in byte_of for char in token):
+        if token not in special:
             tokens[i] = bytes(byte_of[char] for char in token)
     return tokens
 
@@ -124,11 +126,12 @@ class SegmentAligner:
 
     def __init__(self, a_path: str, b_path: str):
         import sentencepiece
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_file(a_path)
-        self.a.encode_special_tokens = True
+        import tiktoken
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         self.a_tokens, self.b_tokens = byte_level_tokens(a_path), piece_tokens(self.b)
+        # Ids of a byte-level vocabulary are in merge order, so they serve as ranks.
+        ranks = {token: i for i, token in enumerate(self.a_tokens) if token}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens)), np.int64)
                                       for tokens in (self.a_tokens, self.b_tokens))
         self.forget()
@@ -143,15 +146,15 @@ class SegmentAligner:
 
     def _encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
         """Ids of both sides for texts that start with a space; None if the bytes differ."""
-        found = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        found = map(self.a.encode_ordinary, texts)
         # The model adds the first space itself, but not to an empty text.
         pieces = [ids or [self.b.piece_to_id("▁")]
                   for ids in self.b.encode([text[1:] for text in texts], num_threads=1)]
         for text, a, b in zip(texts, found, pieces):
             plain = text.encode()
-            same = (b"".join(map(self.a_tokens.__getitem__, a.ids)) == plain
+            same = (b"".join(map(self.a_tokens.__getitem__, a)) == plain
                     and b"".join(map(self.b_tokens.__getitem__, b)) == plain)
-            yield (a.ids, b) if same else None
+            yield (a, b) if same else None
 
     def learn(self, segments: list[str]) -> None:
         closed = [s for s in segments if not (" " + s)[-1].isspace()]
@@ -261,7 +264,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(a_path, b_path)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             stats, groups, pairs, times = aligner.align(block.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), *map(pa.array, stats.T.copy()), pa.array(groups, pa.string()),
