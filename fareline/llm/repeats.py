@@ -206,7 +206,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     copies = whole_copies(texts)
     copied = F.array_contains("tags", F.col("tag"))
     originals = texts.join(copies.groupBy("row").agg(F.collect_set("tag").alias("tags")), "row", "left").where(
-        ~F.coalesce(copied, F.lit(False))).select("text", "row")
+        ~F.coalesce(copied, F.lit(False))).select(*texts.columns)
     same = Window.partitionBy("anchor")
     anchors = originals.mapInArrow(_anchors(window), "anchor bigint, row bigint, place int, found boolean")
     shared = anchors.withColumns({"low": F.min("row").over(same), "high": F.max("row").over(same)}).where(
