@@ -105,8 +105,9 @@ def _anchors(window: int):
             if not len(chosen):
                 continue
             keys = hasher.keys(words.keys, hasher.anchor)[chosen]
-            # 48 bits do: an anchor shared by chance only costs a comparison.
-            keys = (keys >> np.uint64(16)).astype(np.int64)
+            # 48 bits do: an anchor shared by chance only costs a comparison.  They are
+            # the upper ones, so that they lie next to the place and compress well.
+            keys = (keys & np.uint64(2**64 - 2**16)).view(np.int64)
             rows = block.column("row").to_numpy()[text[chosen]]
             order = np.argsort(keys, kind="stable")
             heads = _heads(keys[order])
@@ -119,10 +120,10 @@ def _anchors(window: int):
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
                 # What is found needs no partner, so it is spread by document.
                 np.concatenate([np.where(found, rows, keys), told, told]),
-                np.concatenate([rows, low[shared], high[shared]]),
                 np.concatenate([place[chosen], np.full(2 * len(told), NOWHERE)]).astype(np.int32),
+                np.concatenate([rows, low[shared], high[shared]]),
                 np.concatenate([found, np.zeros(2 * len(told), bool)]))],
-                ["anchor", "row", "place", "found"])
+                ["anchor", "place", "row", "found"])
     return run
 
 
@@ -143,7 +144,7 @@ def _passages(window: int):
                 continue
             first = hasher.keys(words.keys, window)[starts].view(np.int64)
             second = hasher.keys(mix(words.keys + np.uint64(1)), window)[starts]
-            second = (second >> np.uint64(33)).astype(np.int32)
+            second = (second & np.uint64(2**64 - 2**32)).view(np.int64)
             ids = block.column("doc_id").fill_null(LAST_ID).to_numpy()[text[starts]]
             order = np.lexsort((ids, second, first))
             heads = _heads(first[order], second[order])
@@ -151,9 +152,9 @@ def _passages(window: int):
             found[order] = ids[order] > _spread(ids[order[heads]], heads, len(ids))
             rows, tags = (block.column(c).to_numpy()[text[starts]] for c in ("row", "tag"))
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
-                np.where(found, rows, first), np.where(found, tags, second),
-                ids, rows, tags, (starts - words.first[text[starts]]).astype(np.int32), found)],
-                ["first", "second", "id", "row", "tag", "place", "found"])
+                np.where(found, tags, second), np.where(found, rows, first),
+                (starts - words.first[text[starts]]).astype(np.int32), ids, rows, tags, found)],
+                ["second", "first", "place", "id", "row", "tag", "found"])
     return run
 
 
@@ -182,11 +183,18 @@ def _cut(window: int):
 
 
 def whole_copies(texts: DataFrame) -> DataFrame:
-    """``row`` and ``tag`` of texts that a smaller id has too; only narrow rows move."""
+    """``row`` and ``tag`` of texts that a smaller id has too; only narrow rows move.
+
+    Fewer than a thousand texts can each make up a thousandth of the table.  These are
+    broadcast, so no task gets all copies of one text.
+    """
     rows = texts.select("row", "tag", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"),
                         F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
-    first = rows.groupBy("one", "two").agg(F.min("id").alias("first"))
-    return rows.join(first, ["one", "two"]).where("first < id").select("row", "tag")
+    groups = rows.groupBy("one", "two").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    often = F.col("n") * 1000 > rows.select(F.count("*")).scalar()
+    known = rows.join(F.broadcast(groups.where(often)), ["one", "two"], "left")
+    others = known.where("first is null").drop("first", "n").join(groups.where(~often), ["one", "two"])
+    return known.unionByName(others).where("first < id").select("row", "tag")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -208,12 +216,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     originals = texts.join(copies.groupBy("row").agg(F.collect_set("tag").alias("tags")), "row", "left").where(
         ~F.coalesce(copied, F.lit(False))).select(*texts.columns)
     same = Window.partitionBy("anchor")
-    anchors = originals.mapInArrow(_anchors(window), "anchor bigint, row bigint, place int, found boolean")
+    anchors = originals.mapInArrow(_anchors(window), "anchor bigint, place int, row bigint, found boolean")
     shared = anchors.withColumns({"low": F.min("row").over(same), "high": F.max("row").over(same)}).where(
         (F.col("found") | (F.col("low") < F.col("high"))) & (F.col("place") != NOWHERE))
     near = shared.groupBy("row").agg(F.collect_list("place").alias("places"))
     passages = texts.join(near, "row").mapInArrow(
-        _passages(window), "first bigint, second int, id bigint, row bigint, tag int, place int, "
+        _passages(window), "second bigint, first bigint, place int, id bigint, row bigint, tag int, "
                            "found boolean")
     earliest = F.min("id").over(Window.partitionBy("first", "second"))
     repeated = passages.withColumn("earliest", earliest).where(
