@@ -24,7 +24,7 @@ from fareline.operators.sql import sql_over
 from fareline.plans.orders import signed_quantity
 from fareline.session import run_dir
 from fareline.sources.tables import read_table, read_table_stream, stream_path, table_path
-from fareline.streaming import joins, rides, sinks, state
+from fareline.streaming import idle, joins, rides, sinks, state
 from fareline.streaming.batches import (AddressTraffic, LocationFlows, LogSummaries, MessageSummaries,
                                         RefreshedLookupJoin, UnionStatic)
 from fareline.streaming.sources import file_stream, message_stream
@@ -261,6 +261,32 @@ TRADER_NET_POSITIONS_SQL = """SELECT cId, sum(CASE buy WHEN 'buy' THEN qty ELSE
 FROM trade_orders WHERE buy IN ('buy', 'sell') GROUP BY 1 HAVING net <> 0"""
 
 
+def watch_open_positions(spark: SparkSession, stream: DataFrame, rows: DataFrame, out: str, checkpoint: str,
+                         idle_hours: int = 24) -> DataFrame:
+    """Report idle open positions of the order stream so far; ``rows`` is what has arrived."""
+    sinks.run_append(idle.idle_positions(idle.orders(stream), idle_hours), out, checkpoint)
+    latest = idle.orders(rows).agg(F.coalesce(F.max(F.unix_millis("at")), F.lit(0))).first()[0]
+    return idle.with_latest_spells(spark, out, checkpoint, latest, idle_hours)
+
+
+def idle_open_positions(spark: SparkSession, data_dir: str, idle_hours: int = 24) -> DataFrame:
+    """Traders who left a position open and didn't trade for longer than the idle time."""
+    return watch_open_positions(spark, read_table_stream(spark, data_dir, "trade_orders"),
+                                read_table(spark, data_dir, "trade_orders"),
+                                *_dirs(spark, "idle_open_positions"), idle_hours)
+
+
+IDLE_OPEN_POSITIONS_SQL = """WITH o AS (
+  SELECT cId, try_strptime(time, '%-m/%-d/%Y %-H:%M:%S') AS moment,
+         sum(coalesce(CASE buy WHEN 'buy' THEN qty ELSE -qty END, 0)) AS quantity
+  FROM trade_orders WHERE buy IN ('buy', 'sell') AND cId IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT cId, moment, sum(quantity) OVER (PARTITION BY cId ORDER BY moment) AS net,
+             lead(moment) OVER (PARTITION BY cId ORDER BY moment) AS following, max(moment) OVER () AS latest
+      FROM o WHERE moment IS NOT NULL)
+SELECT cId, moment AS idle_since, CAST(net AS BIGINT) AS net FROM p
+WHERE net <> 0 AND coalesce(following, latest) - moment > INTERVAL 24 HOUR"""
+
+
 # --- posts and interactions ------------------------------------------------------------
 
 def watermarked_word_count(spark: SparkSession, data_dir: str, size: str = "50 seconds",
