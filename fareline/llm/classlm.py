@@ -37,7 +37,9 @@ SWEEPS = 12
 HELD_WORDS = 250_000
 ROUNDS = 2  # in which all words choose their classes
 BUCKETS, BUCKET_WORDS = 512, 10_000  # words choose in so many buckets at least, of about so many words
-COUNTED_TOKENS = 1_500_000  # tokens whose neighbours a task counts at once
+WORK_COLUMNS = ("_training", "logs", "codes", "rare", "found", "rest")
+BLOCK_BYTES = 1 << 20  # of text that a task works on at once
+COUNTED_TOKENS = 500_000  # tokens whose neighbours a task counts at once
 LOOKED_UP = 128  # marks the class of a word that a task doesn't hold
 
 
@@ -84,7 +86,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                 [pa.array(keys.view(np.int64)), pa.array(parts.astype(np.int32)), pa.array(counts)],
                 ["word", "part", "n"])
 
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             data, offsets = utf8(block.column("text"))
             words = hasher(data, offsets)
             if len(words.keys):
@@ -120,7 +122,7 @@ def count_pairs(texts: DataFrame, frequent: Vocabulary) -> np.ndarray:
     """How often each item follows each other one, as a matrix of fixed size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher(), np.zeros(ITEMS * ITEMS, np.int64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             data, offsets = utf8(block.column("text"))
             words = hasher(data, offsets)
             items, _ = with_ends(items_of(data, words, frequent), words, END)
@@ -231,7 +233,7 @@ def count_neighbours(texts: DataFrame, classes: Classes, buckets: int) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = WordHasher(), [], 0
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             data, offsets = utf8(block.column("text"))
             words = hasher(data, offsets)
             if not len(words.keys):
@@ -277,7 +279,7 @@ def code_blocks(texts: DataFrame, classes: Classes) -> DataFrame:
     """The classes of many texts in a row, each with its end, as ``codes``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             data, offsets = utf8(block.column("text"))
             words = hasher(data, offsets)
             line, _ = with_ends(classes.of(data, words)[0], words, CLASSES - 1)
@@ -348,16 +350,17 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataF
     white space, A-Z count as a-z, and every text ends with one more token.
     Returns the columns other than the text with ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` and ``score``.
+    Columns named like a result or in ``WORK_COLUMNS`` are left out.
     Null and empty texts consist of their end only.  Without training rows every
     token is unknown.
     """
     classes, table = train(spark, docs.where(training))
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    kept = [c for c in docs.columns if c not in ("text", *added)]
+    kept = [c for c in docs.columns if c not in ("text", *added, *WORK_COLUMNS)]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
             data, offsets = utf8(block.column("text"))
             words = hasher(data, offsets)
             own, n, there = classes.of(data, words)

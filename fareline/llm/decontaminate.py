@@ -8,7 +8,7 @@ around each hit the two texts are laid side by side and compared word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,18 @@ from fareline.sources.store import materialize
 from fareline.sources.tables import read_table
 
 # 1: the word counts; 0: it may differ.
-MASKS = ("11111", "1101011", "1110010101", "10100110011")
+MASKS = ("11111", "1110011", "1101011", "1110010101", "10100110011")
 # Compared side by side: this many words, or the whole item if it is shorter.
 WINDOW = 13
+# Shorter items are found where they occur word for word.
 LEAST_WORDS = 8
 SIMILARITY = 0.8
 # All bytes that separate words: ASCII except letters and digits.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 FILTER_BITS = 24
 CONTEXT = WINDOW + max(map(len, MASKS))
+OWN_COLUMNS = ["item_id", "item_words", "word_at", "words", "seeds", "places", "seed", "item_at", "shift",
+               "same_words"]
 
 
 def seed_hashes(keys: np.ndarray, mask: str, number: int) -> np.ndarray:
@@ -42,12 +45,14 @@ def seed_hashes(keys: np.ndarray, mask: str, number: int) -> np.ndarray:
     return out
 
 
-def benchmark_words(benchmark: DataFrame) -> DataFrame:
-    """Word keys of every item: ``item_id``, ``item_words``.
+def masks_of(sizes: Iterable[int]) -> dict[int, str]:
+    """Masks by number for items of these sizes: the fixed ones, and one for each short size."""
+    short = {len(MASKS) + size: "1" * size for size in sizes if size < LEAST_WORDS}
+    return short if short and max(sizes) < LEAST_WORDS else dict(enumerate(MASKS)) | short
 
-    Items of fewer than ``LEAST_WORDS`` words are left out: ordinary texts hold
-    such phrases by chance.  So are null ones.
-    """
+
+def benchmark_words(benchmark: DataFrame) -> DataFrame:
+    """Word keys of every item that has words: ``item_id``, ``item_words``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SEPARATORS)
         for block in text_blocks(batches):
@@ -60,7 +65,7 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
     kind = benchmark.schema["item_id"].dataType.simpleString()
     found = benchmark.select("item_id", "text").mapInArrow(
         run, f"item_id {kind}, item_words array<bigint>")
-    return found.where(F.size("item_words") >= LEAST_WORDS)
+    return found.where(F.size("item_words") > 0)
 
 
 def benchmark_seeds(items: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def benchmark_seeds(items: DataFrame) -> DataFrame:
         for batch in batches:
             for item, words in zip(batch.column("item_id"), batch.column("item_words")):
                 keys = words.values.to_numpy().view(np.uint64)
-                seeds = [seed_hashes(keys, mask, i) for i, mask in enumerate(MASKS)]
+                seeds = [seed_hashes(keys, mask, i) for i, mask in masks_of([len(keys)]).items()]
                 places = np.concatenate([np.arange(len(s)) for s in seeds])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(seeds).view(np.int64)),
@@ -103,7 +108,7 @@ def in_filter(table: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return found
 
 
-def candidate_passages(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def candidate_passages(docs: DataFrame, table: np.ndarray, masks: dict[int, str]) -> DataFrame:
     """Stretches of the texts whose seeds the filter may hold, with some words around.
 
     Gives the columns other than the text, where the stretch starts, its word
@@ -116,7 +121,7 @@ def candidate_passages(docs: DataFrame, table: np.ndarray) -> DataFrame:
         for block in text_blocks(batches):
             words = hasher(*utf8(block.column("text")))
             places, seeds = [], []
-            for i, mask in enumerate(MASKS):
+            for i, mask in masks.items():
                 hashes = seed_hashes(words.keys, mask, i)
                 at = np.flatnonzero(in_filter(table, hashes))
                 ends = words.first[np.searchsorted(words.first, at, "right")]
@@ -167,16 +172,20 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     """Documents that hold a passage of a benchmark item.
 
     A passage counts if ``WINDOW`` neighbouring words (or the whole item, if
-    shorter) agree in at least ``SIMILARITY`` of the places.  Returns, for each
+    shorter) agree in at least ``SIMILARITY`` of the places; an item of fewer than
+    ``LEAST_WORDS`` words counts where it occurs word for word.  Returns, for each
     document and item, the columns other than the text with ``item_id``,
     ``word_at`` (where the item would start in the text) and ``same_words`` of
-    the best window.  Null and empty texts hold nothing; an empty benchmark
+    the best window; columns named in ``OWN_COLUMNS`` are replaced or left out.  Null and empty texts hold nothing; an empty benchmark
     finds nothing.
     """
     items = materialize(spark, benchmark_words(benchmark), "benchmark-words")
     seeds = materialize(spark, benchmark_seeds(items), "benchmark-seeds")
-    found = with_row_keys(docs).drop("item_id", "word_at", "words", "seeds", "places")
-    passages = materialize(spark, candidate_passages(found, seed_filter(seeds)), "passages")
+    # At most one row per short size, and one for all others.
+    size = F.least(F.size("item_words"), F.lit(LEAST_WORDS))
+    masks = masks_of([row[0] for row in items.select(size).distinct().collect()])
+    found = with_row_keys(docs).drop(*OWN_COLUMNS)
+    passages = materialize(spark, candidate_passages(found, seed_filter(seeds), masks), "passages")
     hits = passages.select(*KEYS, "word_at", F.inline(F.arrays_zip("seeds", "places")))
     pairs = hits.join(seeds, hits.seeds == seeds.seed).select(
         *KEYS, "word_at", "item_id", (F.col("places") - F.col("item_at")).alias("shift")).distinct()

@@ -6,6 +6,7 @@ import math
 import random
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -119,15 +120,32 @@ def test_benchmark_passages_are_found_despite_exchanged_words(spark, odd_docs, n
     table = spark.createDataFrame(docs, DOC)
     found = decontaminate.find_contamination(spark, table, benchmark).collect()
     assert sorted(((r.doc_id, r.item_id) for r in found), key=repr) == sorted(
-        [(0, 0), (1, 1), (3, 2), (None, 4), (7, 5)], key=repr)
+        [(0, 0), (1, 1), (3, 2), (4, 6), (None, 4), (7, 5)], key=repr)
     assert next(r.word_at for r in found if r.doc_id == 0) == 500
     clean = decontaminate.drop_contaminated(spark, table, benchmark)
-    assert sorted(r.doc_id for r in clean.collect()) == [2, 4, 5, 6, 8]
+    assert sorted(r.doc_id for r in clean.collect()) == [2, 5, 6, 8]
     assert decontaminate.drop_contaminated(spark, odd_docs, benchmark).count() == len(odd_rows())
     assert decontaminate.find_contamination(spark, no_docs, benchmark).count() == 0
     assert decontaminate.find_contamination(spark, table, benchmark.limit(0)).count() == 0
 
 
+def test_items_of_every_size_are_found_with_every_allowed_exchange(spark):
+    items, docs = [], []
+    for size in range(1, 14):
+        words = [f"item{size}word{k}" for k in range(size)]
+        items.append((size, " ".join(words)))
+        # Short items count where they occur word for word, longer ones if 8 words of 10 agree.
+        allowed = size - math.ceil(0.8 * size) if size >= decontaminate.LEAST_WORDS else 0
+        for n in range(allowed + 2 if size > 2 else 1):
+            for places in combinations(range(size), n):
+                changed = ["other" if k in places else word for k, word in enumerate(words)]
+                docs.append((len(docs), f"before {' '.join(changed)} after", size if n <= allowed else None))
+    table = spark.createDataFrame(docs, "doc_id bigint, text string, shift bigint").repartition(4)
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontaminate.find_contamination(spark, table, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, size) for i, _, size in docs if size]
+
+
 @pytest.mark.parametrize("count", [0, 5, 24, 1003])
 def test_shards_are_exact_and_slots_gapless(spark, count):
     rows = spark.range(count).selectExpr("if(id % 50 = 0, null, id) id", "'x' shard", "7 slot")
