@@ -9,6 +9,8 @@ from fareline.functions.logs import parse_access_logs as parse_logs
 from fareline.functions.text import hashtags
 from fareline.jobs.sql_text import (ACCESS_LOG_SQL, normalized_words_sql, split_words_sql,
                                     window_sql)
+from fareline.ml.patterns import frequent_sets
+from fareline.operators import graph
 from fareline.operators.graph import link_rank
 from fareline.operators.joins import maybe_broadcast
 from fareline.operators.ranking import top_k_per_group
@@ -147,6 +149,31 @@ def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.withColumnRenamed("node", "user_id")
 
 
+def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each user's contacts are also in contact with each other."""
+    return graph.contact_triangles(_t(spark, data_dir, "interactions"), "userA", "userB").withColumnRenamed(
+        "node", "user_id")
+
+
+CONTACT_TRIANGLES_SQL = """WITH e AS (SELECT DISTINCT least(userA, userB) AS a, greatest(userA, userB) AS b
+                                      FROM interactions WHERE userA <> userB),
+d AS (SELECT a AS u, b AS v FROM e UNION ALL SELECT b, a FROM e),
+t AS (SELECT x.a, x.b, y.b AS c FROM e x JOIN e y ON x.b = y.a JOIN e z ON z.a = x.a AND z.b = y.b),
+n AS (SELECT u, count(*) AS triangles FROM (SELECT a AS u FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t)
+      GROUP BY u),
+k AS (SELECT u, count(*) AS contacts FROM d GROUP BY u)
+SELECT u AS user_id, contacts, coalesce(triangles, 0) AS triangles,
+       CASE WHEN contacts > 1 THEN coalesce(triangles, 0) / (contacts * (contacts - 1) / 2) END AS cohesion
+FROM k LEFT JOIN n USING (u)"""
+
+
+def tags_used_together(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
+    """Sets of hashtags found together in at least one tagged post in ``one_in``."""
+    found = frequent_sets(_t(spark, data_dir, "posts").where("text is not null"), hashtags(F.col("text")), one_in)
+    return found.select(F.array_join("items", " ").alias("tags"), F.size("items").alias("size"),
+                        F.col("baskets").alias("posts"), "lift")
+
+
 def sliding_log_count(spark: SparkSession, data_dir: str, size: str = "6 seconds",
                       slide: str = "4 seconds") -> DataFrame:
     """Access-log lines per sliding window of receipt time."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareline.plans import occupancy, percentiles
+from fareline.functions.trips import month_start
+from fareline.plans import occupancy, percentiles, versions
 from fareline.session import run_dir
 from fareline.sources import cells
 from fareline.sources.store import materialize
@@ -78,3 +80,11 @@ def trip_layout_by_several_keys(spark: SparkSession, data_dir: str,
     path = run_dir(spark, "trips_in_cells")
     cells.write_in_cells(spark, read_table(spark, data_dir, "yellow_trips"), path, LAYOUT_KEYS)
     return cells.files_needed(spark, path, filters or LAYOUT_FILTERS)
+
+
+def compare_trip_versions(spark: SparkSession, old: DataFrame, new: DataFrame,
+                          pickup: str = "tpep_pickup_datetime") -> tuple[DataFrame, DataFrame]:
+    """Pickup months that differ between two deliveries, stored, and the rows that differ in them."""
+    month = F.to_date(month_start(F.col(pickup)))
+    months = materialize(spark, versions.differing_parts(old, new, month), "differing_months")
+    return months, versions.changed_rows(old, new, month, months)

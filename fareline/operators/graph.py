@@ -44,3 +44,31 @@ def link_rank(spark: SparkSession, links: DataFrame, source: str, target: str,
         score = (1 - damping) + damping * (F.coalesce("received", F.lit(0.0)) + ended / count)
         ranks = materialize(spark, ranks.join(received, "node", "left").select(
             "node", "ends", score.alias("score"), F.abs(score - F.col("score")).alias("change")), "ranks")
+
+
+def contact_triangles(links: DataFrame, source: str, target: str) -> DataFrame:
+    """Per node of an undirected graph: its contacts, and how many pairs of them are linked.
+
+    Each edge is directed from the end with fewer contacts to the other.  A node then
+    has few edges of its own, however many contacts it has, so the pairs that are
+    looked up stay few even around a hub.  Repeated rows, either direction and links
+    to oneself or to nobody make no difference.  Returns ``node``, ``contacts``,
+    ``triangles`` and ``cohesion`` (the share of linked pairs; null for one contact).
+    """
+    edges = links.where(F.col(source) != F.col(target)).select(
+        F.least(source, target).alias("a"), F.greatest(source, target).alias("b")).distinct()
+    contacts = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(
+        F.count("*").alias("contacts"))
+    rank = lambda end: contacts.select(F.col("node").alias(end), F.struct("contacts", "node").alias(f"{end}_rank"))
+    ranked = edges.join(rank("a"), "a").join(rank("b"), "b")
+    lower = F.col("a_rank") < F.col("b_rank")
+    directed = ranked.select(F.when(lower, F.col("a")).otherwise(F.col("b")).alias("low"),
+                             F.when(lower, F.col("b")).otherwise(F.col("a")).alias("high"))
+    other = directed.withColumnRenamed("high", "other")
+    pairs = directed.join(other, "low").where("high < other")
+    closed = pairs.join(edges, (pairs["high"] == edges["a"]) & (pairs["other"] == edges["b"]), "left_semi")
+    triangles = closed.select(F.explode(F.array("low", "high", "other")).alias("node")).groupBy("node").agg(
+        F.count("*").alias("triangles"))
+    found = contacts.join(triangles, "node", "left").withColumn("triangles", F.coalesce("triangles", F.lit(0)))
+    all_pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
+    return found.withColumn("cohesion", F.when(F.col("contacts") > 1, F.col("triangles") / all_pairs))

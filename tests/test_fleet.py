@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareline import schemas
 from fareline.jobs import fleet, streams
+from fareline.ml.patterns import frequent_sets
 from fareline.plans import history
 from fareline.sources import cells
 from fareline.sources.tables import read_table
@@ -105,3 +109,33 @@ def test_idle_traders_are_reported_once_and_without_their_next_order(spark, tmp_
         # Trader 1's spell has left the state before the trader comes back.
         assert spark.read.parquet(f"{tmp_out}/out").where("cId = 1").count() == 1
     assert reported == [[(1, 1, 5)], [(1, 1, 5), (3, 6, 6)]]
+
+
+def test_item_sets_equal_brute_force(spark):
+    rng = random.Random(3)
+    baskets = [rng.choices("abcdefg", k=rng.randint(0, 4)) for _ in range(400)] + [None]
+    filled = [set(b) for b in baskets if b]
+    found = frequent_sets(spark.createDataFrame([(b,) for b in baskets], "b array<string>"), F.col("b"), 20)
+    count = lambda items: sum(set(items) <= b for b in filled)
+    expected = {items: count(items) for size in range(2, 5) for items in combinations("abcdefg", size)
+                if count(items) * 20 >= len(filled)}
+    rows = found.collect()
+    assert {tuple(r["items"]): r.baskets for r in rows} == expected and expected
+    for r in rows:
+        chance = math.prod(count([item]) / len(filled) for item in r["items"])
+        assert r.lift == pytest.approx(r.baskets / len(filled) / chance)
+    assert frequent_sets(spark.createDataFrame([], "b array<string>"), F.col("b"), 20).isEmpty()
+
+
+def test_version_changes_mirror_each_other(spark, odd_dir):
+    trips = read_table(spark, odd_dir, "yellow_trips")
+    months, rows = fleet.compare_trip_versions(spark, trips, trips.repartition(3))
+    assert months.isEmpty() and rows.isEmpty()
+    new = trips.where("payment_type <> 4").unionAll(trips.where("VendorID = 6")).withColumn(
+        "extra", F.expr("if(extra = 0, -0D, extra)"))
+    months, rows = fleet.compare_trip_versions(spark, trips, new)
+    assert rows.agg(F.sum(F.col("new_copies") - F.col("old_copies"))).first()[0] == new.count() - trips.count()
+    assert months.agg(F.sum(F.col("new_rows") - F.col("old_rows"))).first()[0] == new.count() - trips.count()
+    back = fleet.compare_trip_versions(spark, new, trips)[1]
+    swapped = back.toDF(*trips.columns, "new_copies", "old_copies").select(*rows.columns)
+    assert rows.exceptAll(swapped).isEmpty() and swapped.exceptAll(rows).isEmpty()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from fareline.jobs import events
-from fareline.operators.graph import link_rank
+from fareline.operators.graph import contact_triangles, link_rank
 from fareline.sources.tables import read_table
 
 
@@ -43,3 +46,22 @@ def test_influence_of_all_users(spark, sf_dir):
     got = {r.user_id: r.score for r in events.influence_rank(spark, sf_dir).collect()}
     assert got == pytest.approx(exact_ranks(links), rel=1e-4)
     assert sum(got.values()) == pytest.approx(1)
+
+
+def test_triangles_around_a_hub_equal_brute_force(spark):
+    rng = random.Random(4)
+    # Node 0 knows everyone, the others a few.
+    links = [(0, i) for i in range(1, 200)] + [(rng.randint(1, 199), rng.randint(1, 199)) for _ in range(500)]
+    links += [(b, a) for a, b in links[:50]] + [(5, None), (7, 7)]
+    known = {}
+    for a, b in links:
+        if b is not None and a != b:
+            known.setdefault(a, set()).add(b)
+            known.setdefault(b, set()).add(a)
+    expected = {}
+    for node, others in known.items():
+        linked = sum(b in known[a] for a, b in combinations(others, 2))
+        expected[node] = (len(others), linked)
+    found = contact_triangles(spark.createDataFrame(links, "a bigint, b bigint"), "a", "b").collect()
+    assert {r.node: (r.contacts, r.triangles) for r in found} == expected
+    assert all(r.cohesion is None if r.contacts == 1 else 0 <= r.cohesion <= 1 for r in found)
