@@ -53,7 +53,15 @@ class Vocabulary(NamedTuple):
         """Values of the keys, and which keys are there."""
         if not len(self.keys):
             return np.zeros(len(keys), self.values.dtype), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        # Keys are evenly spread, so their upper bits lead to within a few places.
+        shift = np.uint64(64 - len(self.keys).bit_length())
+        starts = np.searchsorted(self.keys, np.arange(1 << 64 - int(shift), dtype=np.uint64) << shift)
+        at = np.minimum(starts[keys >> shift], len(self.keys) - 1)
+        last = len(self.keys) - 1
+        behind = np.flatnonzero((self.keys[at] < keys) & (at < last))
+        while len(behind):
+            at[behind] += 1
+            behind = behind[(self.keys[at[behind]] < keys[behind]) & (at[behind] < last)]
         return self.values[at], self.keys[at] == keys
 
 
@@ -91,7 +99,7 @@ def count_words(texts: DataFrame) -> DataFrame:
             words = hasher(data, offsets)
             if len(words.keys):
                 keys, first, counts = np.unique(words.keys, return_index=True, return_counts=True)
-                held.append((keys, word_groups(data, words)[first], counts))
+                held.append((keys, word_groups(data, words.only(first)), counts))
                 size += len(keys)
             if size > 1_000_000:
                 held = [merged()]
@@ -109,7 +117,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 def items_of(data: np.ndarray, words: Words, frequent: Vocabulary) -> np.ndarray:
     """The clustered item of every word: itself if frequent, else its group."""
     item, there = frequent.find(words.keys)
-    return np.where(there, item, FREQUENT + word_groups(data, words)).astype(np.int64)
+    item = item.astype(np.int64)
+    item[~there] = FREQUENT + word_groups(data, words.only(~there))
+    return item
 
 
 def with_ends(values: np.ndarray, words: Words, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,9 +214,11 @@ class Classes(NamedTuple):
 
     def of(self, data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Class and count of every word, and which words are held."""
-        n, there = self.held.find(words.keys)
-        own, _ = Vocabulary(self.held.keys, self.own).find(words.keys)
-        return np.where(there, own, self.groups[word_groups(data, words)]).astype(np.uint8), n, there
+        at, there = Vocabulary(self.held.keys, np.arange(len(self.own))).find(words.keys)
+        own, n = np.zeros(len(at), np.uint8), np.zeros(len(at), np.int64)
+        own[there], n[there] = self.own[at[there]], self.held.values[at[there]]
+        own[~there] = self.groups[word_groups(data, words.only(~there))]
+        return own, n, there
 
 
 def count_neighbours(texts: DataFrame, classes: Classes, buckets: int) -> DataFrame:

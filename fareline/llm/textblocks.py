@@ -58,6 +58,10 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
 
+    def only(self, chosen: np.ndarray) -> Words:
+        """Some of the words, without regard to texts."""
+        return Words(self.keys[chosen], self.first[:0], self.starts[chosen], self.ends[chosen])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit keys (multiply and shift, a bijection)."""
