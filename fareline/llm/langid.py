@@ -236,8 +236,9 @@ def identify_languages(docs: DataFrame, usable: Column | None = None,
     a text and a ``lang`` for that.  Returns the input columns (with the text
     only if ``keep_text`` is set), less any that clash, with ``lang_pred``,
     ``score`` (confidence, 0 to 1), ``entropy`` (bits per character) and ``rejected``.  A text that is null
-    or has no letter gets ``und``, score 0, and is rejected; so is every text if
-    no row can serve for training.
+    or has no letter gets ``und``, score 0, and is rejected.  If no row can serve
+    for training, every text gets ``und`` and score 0, but those with letters are
+    not rejected.
     """
     languages, texts = training_sample(docs, F.lit(True) if usable is None else usable)
     models = train(languages, texts) if languages else None
@@ -251,8 +252,9 @@ def identify_languages(docs: DataFrame, usable: Column | None = None,
                 found = models.predict(block.column("text"))
             else:
                 n = block.num_rows
+                blank = [not any(map(str.isalpha, t or "")) for t in block.column("text").to_pylist()]
                 found = {"lang_pred": np.full(n, UNKNOWN, object), "score": np.zeros(n),
-                         "entropy": np.zeros(n), "rejected": np.ones(n, bool)}
+                         "entropy": np.zeros(n), "rejected": np.array(blank, bool)}
             yield pa.RecordBatch.from_arrays(
                 [*[block.column(c) for c in kept], *[pa.array(found[c]) for c in added]],
                 [*kept, *added])

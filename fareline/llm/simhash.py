@@ -214,26 +214,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = WORDS,
     """Group documents whose fingerprints are linked within ``radius`` bits.
 
     Returns all columns but the text, with ``fingerprint`` and ``component_id``,
-    the smallest ``doc_id`` that links reach.  Texts without words (null and
+    the smallest ``doc_id`` that links reach, and ``component_root``, a
+    fingerprint that all of the component share.  Texts without words (null and
     empty ones too) have fingerprint 0 and are linked like any other.  Rows
     without an id belong to a component but never name it.
     """
-    rows = materialize(spark, add_fingerprints(docs, words).drop("component_id"), "fingerprints")
+    rows = materialize(spark, add_fingerprints(docs, words).drop("component_id", "component_root"),
+                       "fingerprints")
     prints = materialize(spark, rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")),
                          "fingerprints")
     roots = connected_components(spark, near_links(spark, prints, radius))
     rooted = materialize(spark, prints.join(roots, prints.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "roots")
     names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+    return rows.join(rooted.join(names, "root").select(
+        "fingerprint", "component_id", F.col("root").alias("component_root")), "fingerprint")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Keep one document of each component: the one that names it."""
+    """Keep one document of each component: the one with the smallest id, if any has one."""
     found = near_duplicates(spark, with_row_keys(docs.select("doc_id", "text")))
     first = F.struct(F.col("doc_id").isNull(), "doc_id", *KEYS)
-    kept = found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-                         .alias("unnamed")).agg(F.min(first).alias("first"))
+    kept = found.groupBy("component_root").agg(F.min(first).alias("first"))
     return keep_documents(docs, kept.select("first.*"))
 
 

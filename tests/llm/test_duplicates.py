@@ -122,6 +122,16 @@ def test_links_connect_what_brute_force_connects(spark, large):
     assert own == [simhash.signed(prints[root]) for root in roots]
 
 
+def test_near_copies_without_id_go(spark):
+    words = sentence(5, 400).split()
+    near = " ".join([*words[:-1], "other"])
+    prints = [simhash.fingerprint(t.encode()) for t in (" ".join(words), near)]
+    assert 0 < (prints[0] ^ prints[1]).bit_count() <= 4
+    docs = spark.createDataFrame([(None, " ".join(words)), (None, near), (None, sentence(10, 400))],
+                                 "doc_id bigint, text string")
+    assert simhash.drop_near_duplicates(spark, docs).count() == 2
+
+
 def test_every_close_pair_agrees_under_some_mask():
     masks = simhash.covering_masks(4)
     rng = np.random.default_rng(5)

@@ -42,6 +42,8 @@ def test_held_out_languages_are_told_apart(spark, odd_docs, no_docs):
     assert langid.identify_languages(no_docs).count() == 0
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in langid.identify_languages(unlabelled).collect()} == {"und"}
+    lettered = {r.doc_id for r in unlabelled.collect() if any(map(str.isalpha, r.text or ""))}
+    assert {r.doc_id for r in langid.keep_known_languages(unlabelled).collect()} == lettered
 
 
 def test_prediction_does_not_depend_on_neighbours():
