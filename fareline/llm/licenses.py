@@ -1,17 +1,22 @@
 """Find license notices in texts by the shingles that both hold.
 
-Texts and templates are compared by shingles of five words.  An index from each
-template shingle to the notices that hold it retrieves every notice of which a
-text has any part, whatever other notices stand beside it.  How many of a
-notice's shingles lie close together, in windows that overlap, gives its
-containment.  Templates longer than half a window are cut into pieces that
-always fit into one.
+Texts and templates are compared by shingles of five words; those that no
+template holds are left out first.  MinHash bands over overlapping windows of a
+text retrieve the notices it may hold.  Windows come in several lengths, and a
+notice is looked up among those that fit it, so that a longer notice beside it
+fills no more than part of its window.  How many of a retrieved notice's
+shingles lie close together then gives its exact containment.  Long templates
+are cut into pieces.
+
+A piece of n shingles is sought in windows of 5/4 L shingles, L the next power
+of two, one of which covers it whole.  Even where other notices fill the rest,
+four fifths of the piece are at least 0.8 n / (1.25 L) > 0.32 of all shingles in
+the window and the piece.  A band agrees with that chance, so all 32 bands miss
+the piece with a chance below 0.68 ** 32, 5 in a million.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +27,8 @@ from fareline.sources.tables import read_table
 SHINGLE = 5
 STEP = 64  # windows of two steps, one step apart
 CONTAINMENT = 0.8
+BANDS = 32
+LENGTHS = [1, 2, 4, 8, 16, 32, 64]  # shingles in a piece, rounded up
 
 # License identifiers and the notices by which texts declare them.
 NOTICES = [
@@ -80,6 +87,32 @@ def template_shingles(spark: SparkSession, notices: list[tuple[str, str]]) -> Da
         "pos", "shingle")).withColumn("piece", F.floor(F.col("pos") / STEP)).drop("pos")
 
 
+def band_values() -> Column:
+    """MinHash of a group's shingles in each band, with one hash function a band."""
+    return F.array(*[F.min(F.xxhash64("shingle", F.lit(band))) for band in range(BANDS)])
+
+
+def covering_windows(at: Column) -> Column:
+    """All windows (length, number) that cover a position."""
+    def of_length(length: int) -> list[Column]:
+        step = max(length // 4, 1)
+        return [F.struct(F.lit(length).alias("length"), (F.floor(at / step) - back).alias("number"))
+                for back in range(length // step + 1)]
+
+    return F.array(*[window for length in LENGTHS for window in of_length(length)])
+
+
+def retrieve(found: DataFrame, index: DataFrame) -> DataFrame:
+    """Keys of texts with the pieces of notices that share a band with one of their windows."""
+    rounded = F.element_at(F.filter(F.array(*map(F.lit, LENGTHS)), lambda x: x >= F.col("size")), 1)
+    pieces = index.groupBy("notice", "piece").agg(F.count("*").alias("size"), band_values().alias("values")).select(
+        "notice", "piece", rounded.alias("length"), F.posexplode("values").alias("band", "value"))
+    windows = found.select(*KEYS, "shingle", F.inline(covering_windows(F.col("at")))).groupBy(
+        *KEYS, "length", "number").agg(band_values().alias("values"))
+    return windows.select(*KEYS, "length", F.posexplode("values").alias("band", "value")).join(
+        pieces, ["length", "band", "value"]).select(*KEYS, "notice", "piece").distinct()
+
+
 def find_licenses(spark: SparkSession, docs: DataFrame,
                   notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """License notices that texts hold, with at least ``CONTAINMENT`` of their shingles.
@@ -95,10 +128,11 @@ def find_licenses(spark: SparkSession, docs: DataFrame,
     kept = [c for c in docs.columns if c != "text"]
     keyed = with_row_keys(docs.drop("license", "containment", "word_at"))
     own = F.struct(*[c for c in kept if c in keyed.columns]).alias("own")
-    found = keyed.select(*KEYS, own, F.posexplode(shingles_of(words_of(F.col("text")))).alias(
-        "at", "shingle")).where(F.col("shingle").isin(known))
+    found = materialize(spark, keyed.select(*KEYS, own, F.posexplode(shingles_of(words_of(F.col("text")))).alias(
+        "at", "shingle")).where(F.col("shingle").isin(known)), "license-parts")
     last = F.floor(F.col("at") / STEP)
-    verified = found.join(index, "shingle").withColumn("window", F.explode(F.array(last - 1, last))).groupBy(
+    verified = found.join(index, "shingle").join(
+        retrieve(found, index), [*KEYS, "notice", "piece"], "left_semi").withColumn("window", F.explode(F.array(last - 1, last))).groupBy(
         *KEYS, "license", "notice", "notice_size", "piece", "window").agg(
         F.size(F.collect_set("shingle")).alias("same"), F.first("own").alias("own"))
     best = verified.groupBy(*KEYS, "license", "notice", "notice_size", "piece").agg(
