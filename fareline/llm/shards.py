@@ -13,14 +13,17 @@ import json
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.sources.store import materialize
 from fareline.sources.tables import read_table
 
 SHARDS = 24
-BLOCK_ROWS = 100_000
+# Rows that one task sorts, on average.
+PART_ROWS = 25_000
+# Blocks are rows of the counts matrix, which the driver holds; beyond their
+# number, blocks grow and are permuted in more parts.
 MOST_BLOCKS = 1024
 
 
@@ -58,6 +61,24 @@ def communication_matrix(blocks: list[int], shards: list[int], seed: int) -> lis
     return matrix
 
 
+def key_part(key: Column, parts: int) -> Column:
+    """Which of ``parts`` equal ranges, in ascending order, holds a 64-bit key."""
+    return (F.shiftrightunsigned(key.bitwiseXOR(F.lit(-1 << 63)), 32) * F.lit(parts / 2 ** 32)).cast("int")
+
+
+def with_place(rows: DataFrame, parts: DataFrame, group: str, key: str, name: str) -> DataFrame:
+    """Add each row's place (from 0) in its group by the order of ``key``.
+
+    ``parts`` counts the rows (``_rows``) of each group and ``_part``, a range of
+    keys.  A task sorts one part; the rows in earlier parts are added.
+    """
+    before = F.sum("_rows").over(Window.partitionBy(group).orderBy("_part")) - F.col("_rows")
+    inner = F.row_number().over(Window.partitionBy(group, "_part").orderBy(key))
+    return rows.withColumn("_inner", inner).join(
+        parts.select(group, "_part", before.alias("_before")), [group, "_part"]).withColumn(
+        name, F.col("_before") + F.col("_inner") - 1)
+
+
 def shard_rows(spark: SparkSession, rows: DataFrame, shards: int = SHARDS,
                seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0) to every row.
@@ -71,29 +92,23 @@ def shard_rows(spark: SparkSession, rows: DataFrame, shards: int = SHARDS,
     """
     rows = rows.drop("shard", "slot")
     key = lambda purpose: F.xxhash64(F.lit(f"{purpose} {seed}"), *rows.columns)
-    keyed = rows.withColumn("_block_key", key("block"))
-    total = keyed.count()
-    count = min(MOST_BLOCKS, 1 + total // BLOCK_ROWS)
-    keyed = keyed.withColumn("_block", F.pmod("_block_key", F.lit(count)).cast("int"))
-    sizes = dict(keyed.groupBy("_block").count().collect())
+    total = rows.count()
+    blocks = min(MOST_BLOCKS, 1 + total // PART_ROWS)
+    keyed = rows.withColumn("_block", F.pmod(key("block"), F.lit(blocks)).cast("int")).withColumn(
+        "_key", key("deal")).withColumn("_part", key_part(F.col("_key"), 1 + total // (blocks * PART_ROWS)))
+    parts = materialize(spark, keyed.groupBy("_block", "_part").agg(F.count("*").alias("_rows")), "block-parts")
+    sizes = dict(parts.groupBy("_block").agg(F.sum("_rows")).collect())
     capacity = [total // shards + (i < total % shards) for i in range(shards)]
-    matrix = communication_matrix([sizes.get(i, 0) for i in range(count)], capacity, seed)
+    matrix = communication_matrix([sizes.get(i, 0) for i in range(blocks)], capacity, seed)
     limits = F.from_json(F.lit(json.dumps(np.cumsum(matrix, axis=1).tolist())),
                          "array<array<bigint>>")
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(key("deal")))
-    dealt = keyed.withColumn("_place", place).withColumn("_limits", F.element_at(limits, F.col("_block") + 1))
-    dealt = dealt.withColumn("shard", F.size(F.filter("_limits", lambda x: x < F.col("_place"))))
-    # A shard is permuted in parts, so that no task sorts a whole shard.
-    sent = materialize(spark, dealt.select(
-        *rows.columns, "shard", key("slot").alias("_slot_key")).withColumn(
-        "_part", F.shiftrightunsigned("_slot_key", 40) * count / F.lit(1 << 24)).withColumn(
-        "_part", F.col("_part").cast("int")), "dealt")
-    parts = sent.groupBy("shard", "_part").agg(F.count("*").alias("_rows"))
-    before = F.sum("_rows").over(Window.partitionBy("shard").orderBy("_part")) - F.col("_rows")
-    inner = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_slot_key"))
-    return sent.withColumn("_inner", inner).join(
-        parts.select("shard", "_part", before.alias("_before")), ["shard", "_part"]).select(
-        *rows.columns, "shard", (F.col("_before") + F.col("_inner") - 1).alias("slot"))
+    dealt = with_place(keyed, parts, "_block", "_key", "_place").withColumn(
+        "_limits", F.element_at(limits, F.col("_block") + 1)).withColumn(
+        "shard", F.size(F.filter("_limits", lambda x: x <= F.col("_place"))))
+    sent = materialize(spark, dealt.select(*rows.columns, "shard", key("slot").alias("_key")).withColumn(
+        "_part", key_part(F.col("_key"), 1 + total // (shards * PART_ROWS))), "dealt")
+    received = sent.groupBy("shard", "_part").agg(F.count("*").alias("_rows"))
+    return with_place(sent, received, "shard", "_key", "slot").select(*rows.columns, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

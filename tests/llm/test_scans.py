@@ -158,6 +158,17 @@ def test_shards_are_exact_and_slots_gapless(spark, count):
     assert sorted(found, key=repr) == sorted(again, key=repr)
 
 
+def test_rows_are_dealt_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(shards, "PART_ROWS", 20)
+    monkeypatch.setattr(shards, "MOST_BLOCKS", 5)
+    found = shards.shard_rows(spark, spark.range(3001), 7).collect()
+    assert sorted(r.id for r in found) == list(range(3001))
+    assert sorted((r.shard, r.slot) for r in found) == [(k, i) for k in range(7) for i in range(428 + (k < 5))]
+    # Neither shard nor slot follows the input's order.
+    assert abs(np.corrcoef([r.id for r in found], [r.shard for r in found])[0, 1]) < 0.1
+    assert abs(np.corrcoef([r.id for r in found], [r.slot for r in found])[0, 1]) < 0.1
+
+
 def test_repeated_rows_are_all_dealt(spark, odd_docs):
     found = shards.shard_rows(spark, odd_docs, 4).collect()
     assert sorted((r.doc_id, r.text) for r in found if r.doc_id) == sorted(
