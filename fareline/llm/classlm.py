@@ -38,7 +38,7 @@ HELD_WORDS = 250_000
 ROUNDS = 2  # in which all words choose their classes
 BUCKETS, BUCKET_WORDS = 512, 10_000  # words choose in so many buckets at least, of about so many words
 WORK_COLUMNS = ("_training", "logs", "codes", "rare", "found", "rest")
-BLOCK_BYTES = 1 << 20  # of text that a task works on at once
+BLOCK_BYTES = 1 << 19  # of text that a task works on at once
 COUNTED_TOKENS = 500_000  # tokens whose neighbours a task counts at once
 LOOKED_UP = 128  # marks the class of a word that a task doesn't hold
 

@@ -91,11 +91,11 @@ class WordHasher:
     def _grow(self, n: int) -> None:
         if len(self.powers) >= n:
             return
-        size = max(n, BLOCK_BYTES + 1)
+        size = n + n // 8  # the next block may be a little longer
         for name, base in (("powers", self.STEP), ("inverses", pow(self.STEP, -1, 2**64))):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
-            setattr(self, name, np.cumprod(steps, dtype=np.uint64))
+            setattr(self, name, np.cumprod(steps, out=steps))
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         n = len(data)
@@ -111,7 +111,8 @@ class WordHasher:
         stops[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.values[data] * self.powers[:n], out=sums[1:])
+        np.multiply(self.values[data], self.powers[:n], out=sums[1:])
+        np.cumsum(sums[1:], out=sums[1:])
         keys = mix((sums[ends] - sums[starts]) * self.inverses[starts])
         return Words(keys, np.searchsorted(starts, offsets), starts, ends)
 

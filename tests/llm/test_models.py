@@ -133,3 +133,13 @@ def test_language_sample_is_bounded_and_skips_repeated_rows(spark, monkeypatch):
     assert texts[0] == ["ein Satz"]
     assert len(texts[1]) == len(set(texts[1])) == 100
     assert langid.training_sample(rows.limit(0), F.lit(True)) == ([], [])
+
+
+def test_word_tables_are_as_long_as_the_texts_need():
+    hasher = WordHasher()
+    short = hasher(*utf8(pa.array(["one two", None, "Two"])))
+    assert len(hasher.powers) < 100 and len(hasher.inverses) < 100
+    longer = hasher(*utf8(pa.array(["one two", None, "Two", "three " * 500])))
+    assert longer.keys[:3].tolist() == short.keys.tolist()
+    assert short.keys[1] == short.keys[2] != short.keys[0]
+    assert len(set(longer.keys[3:].tolist())) == 1 and len(hasher.powers) < 10_000
