@@ -15,9 +15,12 @@ import struct
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
+from unicodedata import normalize, ucd_3_2_0
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -34,7 +37,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 FRAME_BYTES = 1 << 20
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 400_000  # that a worker remembers
+ENCODED_BYTES = 8 << 20  # of text whose words are looked up together
 MANIFEST = "part int, path string, n_docs bigint, n_tokens bigint"
 
 
@@ -119,13 +123,27 @@ class TokenFileReader:
         return self.frame(number)[begin:begin + size]
 
 
+@lru_cache(maxsize=1 << 16)
+def is_letter(character: str) -> bool:
+    """Whether a character, normalised, ends with a letter in every Unicode version a tokenizer may know."""
+    last = normalize("NFC", character).lower()[-1]
+    return last.isalpha() and ucd_3_2_0.category(last)[0] == "L"
+
+
+def without_punctuation(word: str) -> str:
+    """The word up to its last letter, if only ASCII punctuation follows; else the word."""
+    stem = word.rstrip(punctuation)
+    return stem if stem and is_letter(stem[-1]) else word
+
+
 class WordEncoder:
     """Ids of texts from a tokenizer that never joins what white space separates.
 
-    Words are encoded by the library the first time they occur, many at once,
-    and remembered.  The last token of a run of letters is marked in the
-    vocabulary, which tells where one word of letters ends and the next begins;
-    other words are encoded one by one.
+    The distinct words of many texts are looked up together.  A word and the
+    punctuation at its end are tokens of their own; both are encoded by the
+    library the first time they occur, many at once, and remembered.  The last
+    token of a run of letters is marked in the vocabulary, which tells where one
+    word of letters ends and the next begins; other words are encoded one by one.
     """
 
     WORD_END = "</w>"
@@ -137,42 +155,56 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(self.WORD_END)]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}  # not used since ``known`` was begun
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, "<u4")
                 for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        letters = [text for text in texts if text.isalpha()]
-        single = [text for text in texts if not text.isalpha()]
+    def _learn(self, words: set[str]) -> None:
+        letters = [word for word in words if word.isalpha()]
+        single = [word for word in words if not word.isalpha()]
         groups = [letters[i:i + 200] for i in range(0, len(letters), 200)]
         for group, ids in zip(groups, self._encode([" ".join(group) for group in groups])):
-            cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(cuts) != len(group):  # a letter that normalisation takes apart
                 single += group
                 continue
             packed = ids.tobytes()
-            for word, i, j in zip(group, [0, *cuts], cuts):
-                self.known[word.encode()] = packed[4 * i:4 * j]
+            self.known.update(zip(group, [packed[i:j] for i, j in zip([0, *cuts], cuts)]))
         for word, ids in zip(single, self._encode(single)):
-            self.known[word.encode()] = ids.tobytes()
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [text.lower().split() for text in texts]
-        used = set().union(*split)
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {word: self.known[word] for word in used if word in self.known}
-        missing = used.difference(self.known)
-        # A full stop or comma after a letter is a token of its own.
-        closed = [word for word in missing if word[-1:] in (b".", b",") and word[-2:-1].isalpha()]
-        stems = {part for word in closed for part in (word[:-1], word[-1:])}
-        self._learn(list((missing.difference(closed) | stems).difference(self.known)))
-        for word in closed:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            self.known[word] = ids.tobytes()
+
+    def _recall(self, words: set[str]) -> set[str]:
+        """Make words known again that were used some time ago; returns all others."""
+        again = words.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        return words - again
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS // 2:
+            self.known, self.older = {"": b""}, self.known
+        missing = self._recall(set(words).difference(self.known))
+        stems = {word: without_punctuation(word) for word in missing}
+        closed = [(word, stem, word[len(stem):]) for word, stem in stems.items() if stem != word]
+        parts = set(stems.values()).union(closing for _, _, closing in closed)
+        self._learn(self._recall(parts.difference(self.known)))
+        for word, stem, closing in closed:
+            self.known[word] = self.known[stem] + self.known[closing]
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a null counts as an empty text."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        words = split.flatten().dictionary_encode()
+        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.array(known, pa.large_binary()).take(words.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy()))
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            yield bytes(data[i:j])
 
 
 @lru_cache(maxsize=1)
@@ -203,13 +235,12 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex[:8]}.zst"
         writer = out = None
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=ENCODED_BYTES):
             if writer is None:
                 store.create_dir(base)
                 out = store.open_output_stream(f"{base}/{name}", compression=None)
                 writer = TokenFileWriter(out)
-            texts = [(text or "").encode() for text in block.column("text").to_pylist()]
-            for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode(block.column("text"))):
                 writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()

@@ -7,6 +7,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -66,6 +67,9 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.TOKENIZER_FILE)
 
 
+END = struct.pack("<I", tokenfiles.END_ID)
+
+
 def library_ids(text: str | None) -> bytes:
     tokenizer = Tokenizer.from_file(tokenizer_path())
     tokenizer.encode_special_tokens = True
@@ -73,6 +77,23 @@ def library_ids(text: str | None) -> bytes:
     return np.array([*ids, tokenfiles.END_ID], "<u4").tobytes()
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    monkeypatch.setattr(tokenfiles, "KNOWN_WORDS", 12)
+    encoder, asked = tokenfiles.WordEncoder(tokenizer_path()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    texts = ["Été été, été!! (été) ÉTÉ?!", None, "", " \t", "été. été"]
+    assert [ids + END for ids in encoder.encode(pa.array(texts))] == [library_ids(text) for text in texts]
+    assert sum(text.split().count("été") for text in asked) == 1
+    # Made up for the test: marks, digits, contractions and signs before the punctuation.
+    odd = ["it's. dogs' rock'n'roll!", "x²! 5. a\u0301. e\u0301a, \u2026. \u2026", "한국어? ǆ. İ. ß; ﬁ. \u0958. \ufb1d!",
+           "<|endoftext|>. a<|endoftext|>", "x\u00a0y; \x85. \x1c. a.b.c. ...", "\U0002ebf0. \U0002ebf0", "was été,"]
+    for _ in range(3):  # words are forgotten and learned again in between
+        for part in (odd, odd[::-1], texts):
+            column = pa.array(["left out", *part]).slice(1)
+            assert [ids + END for ids in encoder.encode(column)] == [library_ids(text) for text in part]
+
+
 def test_token_files_round_trip(spark, odd_docs, no_docs, tmp_out):
     files = tokenfiles.write_token_files(spark, odd_docs, tokenizer_path(), f"{tmp_out}/a")
     found = sorted(tokenfiles.read_token_files(files).collect(), key=lambda r: r.start)
